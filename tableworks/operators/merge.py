@@ -104,6 +104,7 @@ def assign_ids(
     incoming_keys: DataFrame,
     natural_key: str,
     id_col: str,
+    order_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """New dimension rows: ids for natural keys not yet in ``dim``.
 
@@ -113,13 +114,14 @@ def assign_ids(
     offsets computed per partition, not an unpartitioned window: the per-partition
     counts are the only data that meets in one place.
     """
+    order = list(order_by) if order_by else [natural_key]
     new_keys = (
-        incoming_keys.select(natural_key)
+        incoming_keys.select(*dict.fromkeys([*order, natural_key]))
         .distinct()
         .join(dim.select(natural_key), natural_key, "left_anti")
     )
     base = dim.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_base"))
-    ranked = dense_rank_global(new_keys, natural_key, "_rank")
+    ranked = dense_rank_global(new_keys, order, "_rank")
     # ``base`` is a single aggregated row, so broadcasting it is bounded.
     return ranked.join(F.broadcast(base), how="left").select(
         (F.col("_base") + F.col("_rank")).cast("bigint").alias(id_col),
@@ -127,18 +129,19 @@ def assign_ids(
     )
 
 
-def dense_rank_global(df: DataFrame, order_col: str, out_col: str) -> DataFrame:
-    """Number distinct values of ``order_col`` 1, 2, 3... in ascending order.
+def dense_rank_global(df: DataFrame, order_cols: str | Sequence[str], out_col: str) -> DataFrame:
+    """Number the (distinct) rows of ``df`` 1, 2, 3... in ascending ``order_cols`` order.
 
     Sorts with a range partitioning, counts rows per partition, and adds the running
     count of the earlier partitions to a row number within each partition. The only
     single-task step is the sum over one count per partition.
     """
-    sorted_df = df.repartitionByRange(order_col).sortWithinPartitions(order_col)
+    cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
+    sorted_df = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
     # Materialize once (reliable checkpoint in the shared folder): the partition id
     # is read by two branches below and must be the same in both.
     with_pid = sorted_df.withColumn("_pid", F.spark_partition_id()).checkpoint()
-    within = Window.partitionBy("_pid").orderBy(order_col)
+    within = Window.partitionBy("_pid").orderBy(*cols)
     numbered = with_pid.withColumn("_rn", F.row_number().over(within))
     counts = with_pid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(

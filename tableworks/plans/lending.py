@@ -330,6 +330,22 @@ def balances_report(
     return loan_balances(user_loans, offers, totals, as_of, run_ts)
 
 
+def balances_report_until(
+    spark: SparkSession, root: str, until: dt.date | str, run_ts=None
+) -> DataFrame:
+    """Balance snapshot from the drops up to ``until``, as of ``until``."""
+    day = as_date(until)
+    run_ts = run_ts or default_run_ts(day)
+
+    def upto(entity: Entity) -> DataFrame:
+        return _raw(spark, root, entity).filter(F.col("business_date") <= F.lit(day))
+
+    user_loans, _ = current_table(upto(USER_LOANS), USER_LOANS, run_ts)
+    offers, _ = current_table(upto(LOAN_OFFERS), LOAN_OFFERS, run_ts)
+    ledger, _ = ledger_table(upto(LOAN_TXNS))
+    return loan_balances(user_loans, offers, ledger_totals(ledger), day, run_ts)
+
+
 def defaulters_report(
     spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, run_ts=None
 ) -> DataFrame:
@@ -493,3 +509,16 @@ k_cur AS (
 SELECT kyc_id, user_id, document_type, document_number, kyc_status, submitted_at,
        TIMESTAMP '2025-03-31 00:00:00' AS updated_at
 FROM k_cur"""
+
+
+def _restricted(sql: str, until: str) -> str:
+    """``sql`` over the drops up to ``until`` and as of that day."""
+    for table in ("user_loans", "loan_offers", "loan_txns"):
+        sql = sql.replace(
+            f"FROM {table}\n",
+            f"FROM (SELECT * FROM {table} WHERE business_date <= DATE '{until}') {table}_upto\n",
+        )
+    return sql.replace("2025-03-31", until)
+
+
+INITIAL_LOAD_SQL = _restricted(LOAN_BALANCES_SQL, "2024-12-31")

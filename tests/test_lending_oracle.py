@@ -23,3 +23,9 @@ CASES = [
 def test_matches_reference_sql(spark, sf001, name, job, sql):
     n = assert_same(job(spark, sf001), sf001, sql)
     assert n > 0
+
+
+def test_initial_load_matches_reference_sql(spark, sf001):
+    from tableworks.plans import lending_history
+
+    assert assert_same(lending_history.initial_balances(spark, sf001), sf001, lending.INITIAL_LOAD_SQL) > 0
