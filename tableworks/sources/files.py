@@ -27,9 +27,23 @@ def read_parquet(
     return reader.parquet(path)
 
 
-def read_csv(spark: SparkSession, glob: str, schema: StructType, header: bool = True) -> DataFrame:
-    """A glob of CSV files with a header row, under a fixed schema."""
-    return spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE").csv(glob)
+# How a missing value is written in landed CSV files, so that it stays distinct from
+# an empty string (which is written as "").
+CSV_NULL = "\\N"
+
+
+def read_csv(
+    spark: SparkSession, glob: str, schema: StructType, header: bool = True, null_value: str = CSV_NULL
+) -> DataFrame:
+    """A glob of CSV files with a header row, under a fixed schema. Text is read as
+    written: no trimming, '""' is an empty string and ``null_value`` a null."""
+    return (
+        spark.read.schema(schema)
+        .option("header", header)
+        .option("mode", "PERMISSIVE")
+        .option("nullValue", null_value)
+        .csv(glob)
+    )
 
 
 def read_json(spark: SparkSession, glob: str, schema: StructType, multiline: bool = True) -> DataFrame:

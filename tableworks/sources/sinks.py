@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tableworks.sources.files import CSV_NULL
+
 
 def write_csv_by(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
     """Header-less CSV with one sub-folder per value of ``partition_col``.
@@ -21,10 +23,15 @@ def write_csv_by(df: DataFrame, path: str, partition_col: str, mode: str = "over
     )
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
+def write_csv(
+    df: DataFrame, path: str, header: bool = True, mode: str = "overwrite", null_value: str = CSV_NULL
+) -> None:
+    """CSV with text kept exactly; nulls written as ``null_value`` and empty strings as
+    '""', so reading back with ``files.read_csv`` restores both."""
     (
         df.write.mode(mode)
         .option("header", header)
+        .option("nullValue", null_value)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
