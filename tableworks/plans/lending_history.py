@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tableworks.operators.merge import latest_per_key
 from tableworks.plans import lending
 from tableworks.plans.lending_model import (
     BALANCE_COLUMNS,
@@ -123,6 +124,17 @@ class History:
             F.col("business_date") <= F.lit(self.until)
         )
 
+    def current_balances(self, run_ts: dt.datetime) -> DataFrame:
+        """Balances on ``until`` from the latest accepted versions (the same result as
+        ``lending.loan_balances`` over the current tables), reusing this history."""
+        user_loans = latest_per_key(self.user_loans, USER_LOANS.keys)
+        offers = latest_per_key(self.offers, LOAN_OFFERS.keys)
+        totals = self.daily.groupBy("loan_id").agg(
+            F.coalesce(F.sum("_borrow"), F.lit(0)).cast("decimal(15,2)").alias("total_borrow"),
+            F.coalesce(F.sum("_repay"), F.lit(0)).cast("decimal(15,2)").alias("total_repayment"),
+        )
+        return lending.loan_balances(user_loans, offers, totals, self.until, run_ts)
+
     def balances_for(self, loan_probes: DataFrame) -> DataFrame:
         """Balances of the user-loan states in ``loan_probes`` (loan_id, user_id,
         approved_date, as_of) that have an offer on their day, as of that day."""
@@ -208,6 +220,5 @@ def replayed_balances(
     applied (remaining balance 0; other columns unchanged)."""
     day = as_date(until)
     run_ts = run_ts or lending.default_run_ts(day)
-    balances = lending.balances_report_until(spark, root, day, run_ts)
-    pairs = stored_resolution_pairs(History(spark, root, day))
-    return lending.apply_resolutions(balances, pairs)
+    hist = History(spark, root, day)
+    return lending.apply_resolutions(hist.current_balances(run_ts), stored_resolution_pairs(hist))

@@ -44,3 +44,9 @@ def sf0001(data_root):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="tableworks-test-")
+
+
+@pytest.fixture(scope="session")
+def odd(data_root):
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")
