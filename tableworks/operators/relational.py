@@ -136,3 +136,17 @@ def ancestors(
         frontier = fresh
         depth += 1
     return seen
+
+
+def series(spark: SparkSession, start: int, stop: int, col: str = "nums") -> DataFrame:
+    """The integers ``start`` to ``stop`` in column ``col``.
+
+    Written as a recursive query (each row is the previous plus one) for short series;
+    ``spark.range`` generates long ones in parallel without a recursion limit.
+    """
+    if stop - start < 100:
+        return spark.sql(
+            f"WITH RECURSIVE s({col}) AS (SELECT {int(start)} UNION ALL "
+            f"SELECT {col} + 1 FROM s WHERE {col} < {int(stop)}) SELECT {col} FROM s"
+        )
+    return spark.range(start, stop + 1).withColumnRenamed("id", col)

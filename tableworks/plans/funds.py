@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from tableworks.functions.expressions import parse_decimal, parse_integer, text_or_na
 from tableworks.functions.text import classify_line, split_fields, split_lines, strip_markup
+from tableworks.operators.cleaning import forward_fill
 from tableworks.operators.merge import assign_ids, insert_if_absent
 from tableworks.sources.files import read_table
 
@@ -107,25 +108,18 @@ def parse_reports(lines: DataFrame) -> DataFrame:
     """Record rows with the latest category and fund headings above them ('NA' if
     none) and eight positional text fields; each report's first record line is its
     header and is not returned. The two headings are carried down independently."""
-    kind = classify_line(F.col("line"))
-    ordered = Window.partitionBy("report_id").orderBy("line_no")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tagged = lines.withColumn("_kind", kind)
-    filled = tagged.select(
+    tagged = lines.withColumn("_kind", classify_line(F.col("line"))).select(
         "report_id",
         "line_no",
         "line",
         "_kind",
-        F.last(F.when(F.col("_kind") == "category", F.col("line")), ignorenulls=True)
-        .over(running)
-        .alias("category"),
-        F.last(F.when(F.col("_kind") == "fund", F.col("line")), ignorenulls=True)
-        .over(running)
-        .alias("fund"),
+        F.when(F.col("_kind") == "category", F.col("line")).alias("category"),
+        F.when(F.col("_kind") == "fund", F.col("line")).alias("fund"),
         F.min(F.when(F.col("_kind") == "record", F.col("line_no")))
         .over(Window.partitionBy("report_id"))
         .alias("_header_line"),
     )
+    filled = forward_fill(tagged, ["category", "fund"], ["report_id"], ["line_no"])
     records = filled.filter((F.col("_kind") == "record") & (F.col("line_no") != F.col("_header_line")))
     return records.select(
         "report_id",
@@ -431,3 +425,18 @@ REPORT_DATE_LABEL_SQL = """
 SELECT report_id, strftime(CAST(fetched_at AS DATE) - 1, '%d-%b-%Y') AS requested_label,
        coalesce(report_date = CAST(fetched_at AS DATE) - 1, false) AS label_matches
 FROM nav_reports"""
+
+
+def landed_reports(spark: SparkSession, glob: str) -> DataFrame:
+    """Report files as the reports table: one row per file, whole text as ``body``,
+    ``report_id`` from the digits of the file name and ``fetched_at`` from the file's
+    modification time (when it landed)."""
+    from tableworks.sources.files import read_report_lines
+
+    files = read_report_lines(spark, glob)
+    return files.select(
+        F.regexp_extract(F.regexp_extract("path", r"[^/]*$", 0), r"([0-9]+)", 1).cast("long").alias("report_id"),
+        F.lit(None).cast("date").alias("report_date"),
+        F.col("modified").cast("timestamp_ntz").alias("fetched_at"),
+        "body",
+    )

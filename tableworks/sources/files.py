@@ -86,13 +86,16 @@ def read_drop(
 
 
 def read_report_lines(spark: SparkSession, glob: str) -> DataFrame:
-    """Landed report files as ``(path, body)``: one row per file, whole text.
+    """Landed report files as ``(path, modified, body)``: one row per file, whole text.
 
     A report's headings apply to the lines below them, so a report is never split
     across tasks; scale comes from many files.
     """
     return (
-        spark.read.option("wholetext", True)
-        .text(glob)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
+        spark.read.text(glob, wholetext=True)
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_modification_time").alias("modified"),
+            F.col("value").alias("body"),
+        )
     )
