@@ -73,15 +73,28 @@ def window_stats(
     keys: Sequence[str] = ("device",),
     duration: str = "10 minutes",
     with_count: bool = False,
+    drop_nulls: bool = False,
+    deduplicated: bool = False,
 ) -> DataFrame:
-    """Statistics of parsed values per key and epoch-aligned window [start, end).
+    """Statistics of parsed values per key and epoch-aligned window [start, end),
+    after removing repeated readings (and, with ``drop_nulls``, incomplete ones).
 
     Rows with a null timestamp fall in no window. A window whose values all fail to
     parse gives null statistics; a single value gives a null deviation.
+
+    Two aggregations, each combined map-side before its shuffle: the de-duplication
+    collapses copies of a reading where they are read, so even a reading repeated a
+    huge number of times never lands whole in one task, and the window aggregate
+    ships partial statistics. (Partitioning once by (keys, window) would save the
+    second shuffle but send every copy of a reading to one task.)
     """
-    parsed = readings.filter(F.col("timestamp").isNotNull()).withColumn(
-        "_v", parse_number(F.col("value"))
-    )
+    rows = readings.filter(F.col("timestamp").isNotNull())
+    if drop_nulls:
+        rows = rows.dropna(how="any", subset=list(READING_COLUMNS))
+    rows = rows.withColumn("_w", F.window("timestamp", duration))
+    if not deduplicated:
+        rows = rows.select(*READING_COLUMNS, "_w").distinct()
+    parsed = rows.withColumn("_v", parse_number(F.col("value")))
     aggs = [
         F.avg("_v").alias("avg_value"),
         F.min("_v").alias("min_value"),
@@ -91,7 +104,7 @@ def window_stats(
     ]
     if with_count:
         aggs.append(F.count("_v").alias("n_values"))
-    grouped = parsed.groupBy(*keys, F.window("timestamp", duration).alias("_w")).agg(*aggs)
+    grouped = parsed.groupBy(*keys, "_w").agg(*aggs)
     return grouped.select(
         *keys,
         F.col("_w.start").alias("window_start"),
@@ -102,12 +115,15 @@ def window_stats(
 
 def rollup(readings: DataFrame, duration: str = "10 minutes", drop_nulls: bool = False) -> DataFrame:
     """Per-device window statistics in the turbine report layout, variables pooled."""
-    return rollup_of(deduplicate(readings, drop_nulls), duration)
+    return _report_layout(window_stats(readings, ("device",), duration, drop_nulls=drop_nulls))
 
 
 def rollup_of(clean: DataFrame, duration: str = "10 minutes") -> DataFrame:
-    """``rollup`` over readings that are already cleaned."""
-    stats = window_stats(clean, ("device",), duration)
+    """``rollup`` over readings that are already de-duplicated (and filtered)."""
+    return _report_layout(window_stats(clean, ("device",), duration, deduplicated=True))
+
+
+def _report_layout(stats: DataFrame) -> DataFrame:
     return stats.select(
         "device",
         F.col("window_start").alias("timestamp"),
@@ -187,10 +203,15 @@ def approx_quantiles(readings: DataFrame, duration: str = "1 hour", accuracy: in
     ``percentile_approx`` keeps a bounded sketch per group (rank error 1/accuracy),
     so a busy device costs memory proportional to the sketch, not its rows.
     """
-    clean = deduplicate(readings, drop_nulls=True).withColumn("_v", parse_number(F.col("value")))
-    grouped = clean.filter(F.col("_v").isNotNull()).groupBy(
-        "device", F.window("timestamp", duration).alias("_w")
-    ).agg(
+    complete = readings.dropna(how="any", subset=list(READING_COLUMNS)).withColumn(
+        "_w", F.window("timestamp", duration)
+    )
+    clean = (
+        complete.select(*READING_COLUMNS, "_w")
+        .distinct()
+        .withColumn("_v", parse_number(F.col("value")))
+    )
+    grouped = clean.filter(F.col("_v").isNotNull()).groupBy("device", "_w").agg(
         F.count("_v").alias("n_values"),
         F.percentile_approx("_v", [0.5, 0.95], accuracy).alias("_q"),
     )
@@ -238,8 +259,9 @@ def rollup_hourly_report(spark: SparkSession, root: str) -> DataFrame:
 
 def rollup_by_variable_report(spark: SparkSession, root: str) -> DataFrame:
     """Ten-minute statistics per turbine and variable (not pooled), complete rows only."""
-    clean = deduplicate(_readings(spark, root), drop_nulls=True)
-    stats = window_stats(clean, ("device", "variable"), "10 minutes", with_count=True)
+    stats = window_stats(
+        _readings(spark, root), ("device", "variable"), "10 minutes", with_count=True, drop_nulls=True
+    )
     return stats.select(
         "device", "variable", "window_start", "avg_value", "min_value", "max_value",
         "stddev_value", "last_value", "n_values",
@@ -267,8 +289,8 @@ def preview_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_series_report(spark: SparkSession, root: str) -> DataFrame:
-    clean = deduplicate(_readings(spark, root))
-    return device_series(rollup_of(clean), rollup_of(clean.dropna(how="any")))
+    readings = _readings(spark, root)
+    return device_series(rollup(readings), rollup(readings, drop_nulls=True))
 
 
 def approx_quantiles_report(spark: SparkSession, root: str) -> DataFrame:
