@@ -35,7 +35,7 @@ from tableworks.plans.lending_model import (
     RESOLUTIONS,
     USER_LOANS,
 )
-from tableworks.session import as_date, use_utc
+from tableworks.session import as_date, ensure_checkpoint_dir, use_utc
 
 
 def accepted_history(raw: DataFrame, entity, until: dt.date | None = None) -> DataFrame:
@@ -110,16 +110,26 @@ def balance_rows(joined: DataFrame, as_of: Column, run_ts: Column) -> DataFrame:
 
 
 class History:
-    """Accepted drop history of the entities a balance needs, up to one day."""
+    """Accepted drop history of the entities a balance needs, up to one day.
+
+    Each history is read by several branches of the replay, so it is materialized
+    once (a reliable checkpoint in the shared folder) instead of being rescanned and
+    re-shuffled per branch.
+    """
 
     def __init__(self, spark: SparkSession, root: str, until: dt.date | str = lending.DEFAULT_AS_OF):
         use_utc(spark)
+        ensure_checkpoint_dir(spark)
         self.until = as_date(until)
-        self.user_loans = accepted_history(lending.read_entity(spark, root, USER_LOANS), USER_LOANS, self.until)
-        self.offers = accepted_history(lending.read_entity(spark, root, LOAN_OFFERS), LOAN_OFFERS, self.until)
+        self.user_loans = accepted_history(
+            lending.read_entity(spark, root, USER_LOANS), USER_LOANS, self.until
+        ).checkpoint()
+        self.offers = accepted_history(
+            lending.read_entity(spark, root, LOAN_OFFERS), LOAN_OFFERS, self.until
+        ).checkpoint()
         txns = lending.read_entity(spark, root, LOAN_TXNS).filter(F.col("business_date") <= F.lit(self.until))
         ledger, _ = lending.ledger_table(txns)
-        self.daily = daily_ledger_sums(ledger)
+        self.daily = daily_ledger_sums(ledger).checkpoint()
         self.resolutions = lending.read_entity(spark, root, RESOLUTIONS).filter(
             F.col("business_date") <= F.lit(self.until)
         )

@@ -17,7 +17,7 @@ from tableworks.plans.lending_model import (
     USER_LOANS,
     Entity,
 )
-from tableworks.session import as_date, use_utc
+from tableworks.session import as_date, ensure_checkpoint_dir, use_utc
 from tableworks.sources.files import read_drop
 
 
@@ -60,10 +60,12 @@ def duplicate_keys_report(spark: SparkSession, root: str) -> DataFrame:
 def orphan_rows_report(spark: SparkSession, root: str) -> DataFrame:
     """Lending rows whose non-null reference has no parent row."""
     use_utc(spark)
-    users = lending.users_current(spark, root)
-    offers = lending.offers_current(spark, root)
-    loans = lending.user_loans_current(spark, root)
-    ledger = lending.ledger_current(spark, root)
+    ensure_checkpoint_dir(spark)
+    # Each current table is the parent or child of several checks: build it once.
+    users = lending.users_current(spark, root).select("user_id").checkpoint()
+    offers = lending.offers_current(spark, root).select("loan_id")
+    loans = lending.user_loans_current(spark, root).select("loan_id", "user_id").checkpoint()
+    ledger = lending.ledger_current(spark, root).select("transaction_id", "loan_id", "user_id").checkpoint()
     resolutions = lending.read_entity(spark, root, RESOLUTIONS)
 
     def report(child: DataFrame, name: str, ref: str, parent: DataFrame, parent_col: str, id_col: str):
