@@ -24,6 +24,7 @@ from tableworks.functions.text import classify_line, split_fields, split_lines,
 from tableworks.operators.cleaning import forward_fill
 from tableworks.operators.merge import assign_ids, insert_if_absent
 from tableworks.sources.files import read_table
+from tableworks.sources.store import empty_like
 
 RECORD_FIELDS = (
     "scheme_code_text", "scheme_name", "isin_growth", "isin_reinvest",
@@ -252,7 +253,7 @@ def _reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+    return empty_like(spark, schema)
 
 
 def report_lines_report(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ from tableworks.operators.merge import assign_ids
 from tableworks.plans import funds
 from tableworks.session import as_date, new_run_dir, use_utc
 from tableworks.sources.files import read_table
-from tableworks.sources.store import TableStore
+from tableworks.sources.store import TableStore, empty_like
 
 STAGE = "nav_stage"
 CATEGORIES = "nav_categories"
@@ -91,13 +91,13 @@ def replayed_fact(reports: DataFrame, until: dt.date | None = None) -> DataFrame
     if until is not None:
         reports = reports.filter(F.to_date("fetched_at") <= F.lit(until))
     spark = reports.sparkSession
-    empty_stage = spark.createDataFrame([], funds.STAGE_SCHEMA)
+    empty_stage = empty_like(spark, funds.STAGE_SCHEMA)
     stage = funds.stage_rows(empty_stage, funds.records_from_reports(reports)).withColumn(
         "_run", F.to_date("fetched_at")
     ).checkpoint()
     cat_first = stage.groupBy("mutual_fund_category").agg(F.min("_run").alias("_run"))
     categories = assign_ids(
-        spark.createDataFrame([], funds.CATEGORY_SCHEMA), cat_first, "mutual_fund_category",
+        empty_like(spark, funds.CATEGORY_SCHEMA), cat_first, "mutual_fund_category",
         "category_id", order_by=["_run", "mutual_fund_category"],
     )
     code_first = stage.groupBy("scheme_code").agg(F.min("_run").alias("_first"))
@@ -109,7 +109,7 @@ def replayed_fact(reports: DataFrame, until: dt.date | None = None) -> DataFrame
         ).alias("_a")
     )
     ids = assign_ids(
-        spark.createDataFrame([], funds.SCHEME_SCHEMA), code_first.withColumnRenamed("_first", "_run"),
+        empty_like(spark, funds.SCHEME_SCHEMA), code_first.withColumnRenamed("_first", "_run"),
         "scheme_code", "scheme_id", order_by=["_run", "scheme_code"],
     )
     schemes = (
@@ -120,7 +120,7 @@ def replayed_fact(reports: DataFrame, until: dt.date | None = None) -> DataFrame
             "scheme_code", F.col("_a.scheme_name").alias("scheme_name"),
         )
     )
-    empty_fact = spark.createDataFrame([], funds.FACT_SCHEMA)
+    empty_fact = empty_like(spark, funds.FACT_SCHEMA)
     return funds.fact_rows(empty_fact, stage.drop("_run"), categories, schemes)
 
 

@@ -22,7 +22,6 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CATALOG_SCHEMA = T.StructType(
@@ -139,7 +138,7 @@ class TableStore:
         empty table with ``schema``."""
         keys = self._visible(name, "version")
         if not keys:
-            return self.spark.createDataFrame([], schema)
+            return empty_like(self.spark, schema)
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/versions/run={keys[-1]}")
 
     def read_appended(self, name: str, schema: T.StructType) -> DataFrame:
@@ -150,7 +149,7 @@ class TableStore:
         """
         keys = self._visible(name, "append")
         if not keys:
-            return self.spark.createDataFrame([], schema)
+            return empty_like(self.spark, schema)
         base = f"{self.root}/{name}/data"
         full = T.StructType(list(schema.fields) + [T.StructField("run", T.StringType())])
         paths = [f"{base}/run={k}" for k in keys]
@@ -171,8 +170,8 @@ class TableStore:
 
 
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+    """An empty table the optimizer knows is empty (``limit(0)`` becomes an empty local
+    relation), so joins against it are removed from the plan."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
-def with_run_key(df: DataFrame, run_key: str) -> DataFrame:
-    return df.withColumn("run_key", F.lit(run_key))
