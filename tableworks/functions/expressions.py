@@ -60,3 +60,14 @@ def blank_to_null(text: Column) -> Column:
 def text_or_na(text: Column) -> Column:
     """Empty or missing text becomes 'NA'."""
     return F.coalesce(blank_to_null(text), F.lit("NA"))
+
+
+def approx_distinct(col: Column, lg_k: int = 14) -> Column:
+    """Approximate number of distinct values, from a DataSketches HLL sketch.
+
+    The sketch keeps exact coupons while a group is small and switches to HLL
+    registers (2^lg_k of them) as it grows, so small groups are counted exactly and
+    large ones within about 1.04 / sqrt(2^lg_k) standard error; partial sketches merge
+    map-side, so no group's values are ever gathered in one place.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableworks.functions.expressions import approx_distinct
 from tableworks.operators.quality import broken_rules, duplicate_keys, orphans
 from tableworks.operators.relational import new_rows, not_in, ordered_concat
 from tableworks.plans import lending
@@ -166,12 +167,13 @@ def scan_business_date(
     return read_drop(spark, f"{root.rstrip('/')}/{ent.name}.parquet", ent.schema, business_date)
 
 
-def approx_distinct_borrowers(txns: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct borrowers transacting per business date (HyperLogLog++)."""
+def approx_distinct_borrowers(txns: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct borrowers transacting per business date (mergeable HLL
+    sketch; exact for small days)."""
     return (
         txns.filter(F.col("user_id").isNotNull())
         .groupBy("business_date")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("approx_borrowers"))
+        .agg(approx_distinct(F.col("user_id"), lg_k).alias("approx_borrowers"))
     )
 
 

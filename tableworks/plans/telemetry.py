@@ -13,6 +13,7 @@ its shuffle on (device, window).
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 
 from tableworks.functions.expressions import (
     alpha_or_number,
+    approx_distinct,
     last_non_null,
     parse_number,
     to_local_time,
@@ -29,6 +31,8 @@ from tableworks.session import new_run_dir, use_utc
 from tableworks.sources.files import read_csv, read_table
 from tableworks.sources.sinks import write_csv_by
 
+LOG = logging.getLogger(__name__)
+
 READING_COLUMNS = ("timestamp", "variable", "value", "device")
 LOCAL_ZONE = "America/Los_Angeles"
 
@@ -224,11 +228,12 @@ def approx_quantiles(readings: DataFrame, duration: str = "1 hour", accuracy: in
     )
 
 
-def approx_active_devices(readings: DataFrame, duration: str = "1 hour", rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct devices per window (HyperLogLog++, mergeable partials)."""
+def approx_active_devices(readings: DataFrame, duration: str = "1 hour", lg_k: int = 14) -> DataFrame:
+    """Approximate distinct devices per window with a mergeable HLL sketch: exact for
+    small windows (list mode), about 0.8% standard error at ``lg_k`` 14 for large."""
     rows = readings.filter(F.col("timestamp").isNotNull() & F.col("device").isNotNull())
     grouped = rows.groupBy(F.window("timestamp", duration).alias("_w")).agg(
-        F.approx_count_distinct("device", rsd).alias("approx_devices")
+        approx_distinct(F.col("device"), lg_k).alias("approx_devices")
     )
     return grouped.select(F.col("_w.start").alias("window_start"), "approx_devices")
 
@@ -337,6 +342,11 @@ def run_batch(spark: SparkSession, landing_glob: str, out_dir: str) -> DataFrame
     readings = read_csv(spark, landing_glob, LANDING_SCHEMA, header=True)
     deduplicated = deduplicate(readings).checkpoint()
     cleaning_counts(readings).write.mode("overwrite").parquet(f"{out_dir}/cleaning_counts")
+    counts = spark.read.parquet(f"{out_dir}/cleaning_counts").first()
+    LOG.info(
+        "readings: %d rows, %d after removing repeats, %d complete",
+        counts.rows_raw, counts.rows_deduplicated, counts.rows_complete,
+    )
     outputs = {
         "with-nulls": rollup_of(deduplicated),
         "without-nulls": rollup_of(deduplicated.dropna(how="any")),
