@@ -26,7 +26,6 @@ from tableworks.plans.lending_model import (
     BALANCE_COLUMNS,
     BALANCE_STATUSES,
     BORROWERS,
-    DEFAULTER_COLUMNS,
     KYC_CHECKS,
     KYC_COLUMNS,
     LEDGER_COLUMNS,

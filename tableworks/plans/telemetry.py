@@ -333,7 +333,8 @@ def run_batch(spark: SparkSession, landing_glob: str, out_dir: str) -> DataFrame
     """The whole telemetry job over a CSV landing folder.
 
     Reads the four-column CSV under its declared schema, records the row counts
-    after each cleaning step (written beside the output), writes both rollups per
+    after each cleaning step (written beside the output and logged), sets aside
+    readings whose value is not a number, writes both rollups per
     device as header-less CSV and the per-device mean series, and returns both
     rollups stacked with a ``null_status`` label, read back from what was written.
     The de-duplicated readings feed both branches, so they are materialized once.
@@ -351,6 +352,10 @@ def run_batch(spark: SparkSession, landing_glob: str, out_dir: str) -> DataFrame
         "with-nulls": rollup_of(deduplicated),
         "without-nulls": rollup_of(deduplicated.dropna(how="any")),
     }
+    # Readings whose value text is present but not a number, kept for inspection.
+    readings.filter(F.col("value").isNotNull() & parse_number(F.col("value")).isNull()).write.mode(
+        "overwrite"
+    ).parquet(f"{out_dir}/quarantine")
     for status, df in outputs.items():
         write_csv_by(df, f"{out_dir}/{status}", "device")
     back = {s: read_rollup_csv(spark, f"{out_dir}/{s}") for s in outputs}

@@ -218,3 +218,26 @@ def test_insert_if_absent_keeps_stored_and_first(spark):
     incoming = spark.createDataFrame([(1, "new", 1), (2, "second", 2), (2, "first", 1)], "k long, v string, o long")
     got = sorted((r.k, r.v) for r in insert_if_absent(target, incoming, ["k"], ["o"]).collect())
     assert got == [(2, "first")]
+
+
+def test_movie_answers_with_ties(spark):
+    # The worked example: both answers are decided by the tie rule.
+    movies = spark.createDataFrame([(1, "Avengers"), (2, "Frozen 2"), (3, "Joker")], "movie_id long, title string")
+    users = spark.createDataFrame(
+        [(1, "Daniel"), (2, "Monica"), (3, "Maria"), (4, "James")], "user_id long, name string"
+    )
+    ratings = spark.createDataFrame(
+        [
+            (1, 1, 3, D(2020, 1, 12)), (1, 2, 4, D(2020, 2, 11)), (1, 3, 2, D(2020, 2, 12)),
+            (1, 4, 1, D(2020, 1, 1)), (2, 1, 5, D(2020, 2, 17)), (2, 2, 2, D(2020, 2, 1)),
+            (2, 3, 2, D(2020, 3, 1)), (3, 1, 3, D(2020, 2, 22)), (3, 2, 4, D(2020, 2, 25)),
+        ],
+        "movie_id long, user_id long, rating int, created_at date",
+    )
+    from tableworks.plans import movies as mv
+
+    assert sorted(r.results for r in mv.rating_results(ratings, users, movies, "2020-02").collect()) == [
+        "Daniel", "Frozen 2",
+    ]
+    best = {r.month: (r.title, r.avg_rating, r.n_ratings) for r in mv.top_movie_each_month(ratings, movies).collect()}
+    assert best == {"2020-01": ("Avengers", 2.0, 2), "2020-02": ("Frozen 2", 3.5, 2), "2020-03": ("Frozen 2", 2.0, 1)}
