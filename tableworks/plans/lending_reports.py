@@ -301,3 +301,60 @@ WHERE business_date = DATE '2025-02-14' AND loan_id IS NOT NULL AND user_id IS N
 
 SCAN_BUSINESS_DATE_SQL = """
 SELECT * FROM loan_txns WHERE business_date = DATE '2025-02-14'"""
+
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Lending rows the drop rules set aside, counted per entity, business date and
+    reason: each broken validation rule, or 'conflict' for a drop holding different
+    rows for one key. Exact repeats count once (they are one row of the drop)."""
+    use_utc(spark)
+    parts = []
+    for entity in ENTITIES:
+        raw = lending.read_entity(spark, root, entity)
+        if entity.keys:
+            _, quarantine = lending.accepted_rows(raw, entity)
+        else:
+            _, quarantine = lending.validate(raw, entity)
+        parts.append(quarantine)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return (
+        out.select("entity", "business_date", F.explode("rules").alias("reason"))
+        .groupBy("entity", "business_date", "reason")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+
+
+def _quarantine_sql(table: str, keys: list[str], checks: list[tuple[str, str]]) -> str:
+    cases = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in checks)
+    flagged = f"(SELECT DISTINCT *, list_filter([{cases}], lambda x: x IS NOT NULL) AS r FROM {table})"
+    parts = [f"""
+SELECT '{table}' AS entity, business_date, unnest(r) AS reason FROM {flagged} f WHERE len(r) > 0"""]
+    if keys:
+        key_cols = ", ".join(keys)
+        parts.append(f"""
+SELECT '{table}' AS entity, business_date, 'conflict' AS reason FROM (
+  SELECT * EXCLUDE (r) FROM {flagged} g WHERE len(r) = 0)
+QUALIFY count(*) OVER (PARTITION BY {key_cols}, business_date) > 1""")
+    return "\nUNION ALL\n".join(parts)
+
+
+QUARANTINE_SUMMARY_SQL = "SELECT entity, business_date, reason, count(*) AS n_rows FROM (" + "\nUNION ALL\n".join(
+    [
+        _quarantine_sql("borrowers", ["user_id"], [_nn("user_id")]),
+        _quarantine_sql("kyc_checks", ["user_id", "kyc_id"], [
+            _nn("kyc_id"), _nn("user_id"), _dom("kyc_status", ("Fail", "Success", "Pending"))]),
+        _quarantine_sql("loan_offers", ["loan_id"], [
+            _nn("loan_id"), _nn("loan_amount"), _nn("tenure"), _nn("interest_rate"),
+            _nn("total_amount"), _nn("offer_status"), _dom("offer_status", ("Active", "Expired"))]),
+        _quarantine_sql("user_loans", ["loan_id", "user_id"], [
+            _nn("loan_id"), _nn("user_id"), _nn("status"),
+            _dom("status", ("Applied", "Approved", "Rejected", "Active", "Closed", "Defaulted"))]),
+        _quarantine_sql("loan_txns", ["transaction_id"], [
+            _nn("transaction_id"), _nn("user_id"), _nn("loan_id"), _nn("amount"),
+            _nn("transaction_type"), _dom("transaction_type", ("Borrow", "Repay"))]),
+        _quarantine_sql("resolutions", [], [
+            _dom("is_resolved", ("Yes", "No")), _len("executive_name", 100), _len("contact_number", 15)]),
+    ]
+) + "\n) q GROUP BY entity, business_date, reason"

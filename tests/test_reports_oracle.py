@@ -32,3 +32,8 @@ def test_matches_reference_sql(spark, sf001, name, job, sql):
     n = assert_same(job(spark, sf001), sf001, sql)
     if name != "not_in_null_aware":
         assert n > 0
+
+
+def test_quarantine_summary_matches_reference_sql(spark, sf001, odd):
+    for root in (sf001, odd):
+        assert assert_same(lr.quarantine_summary(spark, root), root, lr.QUARANTINE_SUMMARY_SQL) > 0
