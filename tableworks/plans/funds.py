@@ -441,3 +441,18 @@ def landed_reports(spark: SparkSession, glob: str) -> DataFrame:
         F.col("modified").cast("timestamp_ntz").alias("fetched_at"),
         "body",
     )
+
+
+def rejected_records_report(spark: SparkSession, root: str) -> DataFrame:
+    """Records set aside because their scheme code is missing or not a whole number,
+    with the raw code text and scheme name, per report and line."""
+    parsed = parse_reports(report_lines(_reports(spark, root)))
+    return parsed.filter(parse_integer(F.col("scheme_code_text"), "bigint").isNull()).select(
+        "report_id", "line_no", "scheme_code_text", "scheme_name"
+    )
+
+
+REJECTED_RECORDS_SQL = "WITH" + ",".join([_LINES_SQL, _PARSED_SQL, _CLEAN_SQL]) + """
+SELECT p.report_id, p.line_no, p.scheme_code_text, p.scheme_name
+FROM parsed p JOIN cleaned c ON p.report_id = c.report_id AND p.line_no = c.line_no
+WHERE c.scheme_code IS NULL"""

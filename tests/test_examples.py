@@ -173,6 +173,8 @@ def test_report_example(spark):
         spark.createDataFrame([], funds.CATEGORY_SCHEMA), spark.createDataFrame(list(stage.values()))
     ).collect()}
     assert cats == {"Close Ended Schemes ( Income )": 1, "Open Ended Schemes ( Growth )": 2}
+    rejected = funds.parse_reports(funds.report_lines(reports)).filter(F.col("scheme_code_text") == "abc")
+    assert rejected.count() == 1
     label = funds.label_reports(reports).first()
     assert (label.requested_label, label.label_matches) == ("07-Jan-2025", True)
 
