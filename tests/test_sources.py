@@ -73,3 +73,16 @@ def test_catalog_table_created_once_and_partition_pruned(spark, scratch):
 def test_recursive_series(spark):
     assert [r.nums for r in series(spark, 1, 10).collect()] == list(range(1, 11))
     assert series(spark, 1, 1000).count() == 1000
+
+
+def test_staged_upsert_statements():
+    from tableworks.sources.jdbc import upsert_sql
+
+    delete, insert = upsert_sql("user_loans", "user_loans_staging", ["loan_id", "user_id"], ["loan_id", "user_id", "status"])
+    assert delete == (
+        "DELETE FROM user_loans t WHERE EXISTS (SELECT 1 FROM user_loans_staging s "
+        "WHERE t.loan_id = s.loan_id AND t.user_id = s.user_id)"
+    )
+    assert insert == (
+        "INSERT INTO user_loans (loan_id, user_id, status) SELECT loan_id, user_id, status FROM user_loans_staging"
+    )
