@@ -111,6 +111,36 @@ def read_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir).select(*OUTPUT_COLUMNS)
 
 
+def late_readings(readings: DataFrame, window: str = "10 minutes", grace: str = "1 hour") -> DataFrame:
+    """Readings the rollup drops as late (arriving after their window's close time),
+    counted per device and event day, repeats included."""
+    timed = counted_readings(readings, window, grace)
+    late = timed.filter(
+        F.col("timestamp").isNotNull()
+        & F.col("device").isNotNull()
+        & (F.col("received_at").cast("timestamp") > F.col("close_at"))
+    )
+    return late.groupBy("device", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.max(F.col("received_at").cast("timestamp") - F.col("close_at")).alias("_worst"),
+    ).select("device", "day", "n_rows", (F.col("_worst").cast("long") / 60).cast("long").alias("max_minutes_late"))
+
+
+def late_readings_report(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return late_readings(spark.read.parquet(f"{root.rstrip('/')}/readings.parquet"))
+
+
+LATE_READINGS_SQL = """
+WITH w AS (
+  SELECT *, make_timestamp((epoch_us(timestamp) // 600000000) * 600000000)
+              + INTERVAL 70 MINUTE AS close_at
+  FROM readings WHERE timestamp IS NOT NULL AND device IS NOT NULL)
+SELECT device, CAST(timestamp AS DATE) AS day, count(*) AS n_rows,
+       CAST(floor(max(epoch(received_at) - epoch(close_at)) / 60) AS BIGINT) AS max_minutes_late
+FROM w WHERE received_at > close_at GROUP BY device, CAST(timestamp AS DATE)"""
+
+
 # Reference SQL (DuckDB dialect) for the final result of the stream over the readings
 # table: on-time rows only, repeats once, statistics of parsed values per window.
 STREAM_ROLLUP_SQL = """

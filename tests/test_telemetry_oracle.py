@@ -23,3 +23,9 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, name, job, sql):
     assert assert_same(job(spark, sf001), sf001, sql) > 0
+
+
+def test_late_readings_match_reference_sql(spark, sf001):
+    from tableworks.streaming import telemetry as stream
+
+    assert assert_same(stream.late_readings_report(spark, sf001), sf001, stream.LATE_READINGS_SQL) > 0
