@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,9 +57,17 @@ def run_fetch_day(spark: SparkSession, reports: DataFrame, store: TableStore, da
     store.begin(key)
     try:
         records = funds.records_from_reports(reports_fetched_on(reports, day))
-        store.append(REJECTED, funds.rejected_records(records))
         stage = store.read_appended(STAGE, funds.STAGE_SCHEMA)
-        store.append(STAGE, funds.stage_rows(stage, records), partition_by="record_date")
+        # The quarantine and the stage are independent writes: run them concurrently.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            writes = [
+                pool.submit(store.append, REJECTED, funds.rejected_records(records)),
+                pool.submit(
+                    store.append, STAGE, funds.stage_rows(stage, records), partition_by="record_date"
+                ),
+            ]
+            for w in writes:
+                w.result()
         added = store.read_run(STAGE, funds.STAGE_SCHEMA)
         categories = store.read(CATEGORIES, funds.CATEGORY_SCHEMA)
         categories = store.replace(
