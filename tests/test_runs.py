@@ -55,3 +55,26 @@ def test_fund_runs_match_replay(spark, sf0001, scratch):
     stage = store.read_appended(funds_runs.STAGE, funds.STAGE_SCHEMA)
     plan = stage.filter(F.col("record_date") == "2025-01-02")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "record_date" in plan
+
+
+def test_stored_tables_of_a_lending_run(spark, sf0001, scratch):
+    from tableworks.plans.lending_model import LOAN_TXNS, QUARANTINE_SCHEMA
+
+    store = TableStore(spark, os.path.join(scratch, "tables"))
+    days = lending_runs.business_dates(spark, sf0001)[:2]
+    lending_runs.run_all(spark, sf0001, store, days)
+    ledger = store.read_appended(lending_runs.LEDGER, LOAN_TXNS.schema)
+    assert ledger.count() == ledger.select("transaction_id").distinct().count() > 0
+    quarantine = store.read_appended(lending_runs.QUARANTINE, QUARANTINE_SCHEMA)
+    rules = {r for row in quarantine.select("rules").collect() for r in row.rules}
+    assert rules and all(r == "conflict" or ":" in r for r in rules)
+    balances = store.read(lending_runs.BALANCES, lending_runs.BALANCES_SCHEMA)
+    owing = spark.read.parquet(
+        os.path.join(scratch, "tables", lending_runs.DEFAULTERS, "versions", f"run={days[-1]}")
+    )
+    pairs = {(r.defaulter_id, r.loan_id) for r in owing.collect()}
+    assert pairs <= {(r.user_id, r.loan_id) for r in balances.collect()}
+    # A rerun of an applied date leaves every table as it was.
+    before = (ledger.count(), quarantine.count(), _rows(balances))
+    assert lending_runs.run_day(spark, sf0001, store, days[0]) is False
+    assert (ledger.count(), quarantine.count(), _rows(balances)) == before
