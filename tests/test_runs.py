@@ -69,9 +69,7 @@ def test_stored_tables_of_a_lending_run(spark, sf0001, scratch):
     rules = {r for row in quarantine.select("rules").collect() for r in row.rules}
     assert rules and all(r == "conflict" or ":" in r for r in rules)
     balances = store.read(lending_runs.BALANCES, lending_runs.BALANCES_SCHEMA)
-    owing = spark.read.parquet(
-        os.path.join(scratch, "tables", lending_runs.DEFAULTERS, "versions", f"run={days[-1]}")
-    )
+    owing = store.read(lending_runs.DEFAULTERS, lending_runs.DEFAULTERS_SCHEMA)
     pairs = {(r.defaulter_id, r.loan_id) for r in owing.collect()}
     assert pairs <= {(r.user_id, r.loan_id) for r in balances.collect()}
     # A rerun of an applied date leaves every table as it was.
