@@ -51,6 +51,13 @@ def test_fund_runs_match_replay(spark, sf0001, scratch):
     want = funds_runs.replayed_fact(reports, days[-1])
     assert _rows(got) == _rows(want)
     assert got.count() > 0
+    # Ids handed out over several runs are consecutive from 1, never reused.
+    for name, schema, col in (
+        (funds_runs.CATEGORIES, funds.CATEGORY_SCHEMA, "category_id"),
+        (funds_runs.SCHEMES, funds.SCHEME_SCHEMA, "scheme_id"),
+    ):
+        ids = sorted(r[col] for r in store.read(name, schema).collect())
+        assert ids == list(range(1, len(ids) + 1))
     # The stored stage is laid out by record_date, so a date filter prunes folders.
     stage = store.read_appended(funds_runs.STAGE, funds.STAGE_SCHEMA)
     plan = stage.filter(F.col("record_date") == "2025-01-02")._jdf.queryExecution().executedPlan().toString()
