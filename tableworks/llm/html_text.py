@@ -27,7 +27,7 @@ from tableworks.llm.common import batches, table
 #: Markup that never holds text for readers, then tags and comments. Quoted attributes may hold ">".
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|textarea|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"<>]*"|'[^'<>]*'|["'])*+)>?|<[!?][^>]*>""",
+    r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"<]*"|'[^'<]*'|["'])*+)>?|<[!?][^>]*>""",
     re.S | re.I,
 )
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)

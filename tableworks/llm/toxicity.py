@@ -48,6 +48,8 @@ STEMS = 150
 #: Texts a stem must occur in, and how far beyond chance its share among toxic ones must lie.
 STEM_TEXTS, STEM_DEVIATIONS = 4, 4.0
 THRESHOLD = 0.7
+#: How often a known label is taken to be right.
+KNOWN_RIGHT = 0.98
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -118,19 +120,20 @@ def label_posterior(votes: np.ndarray, known: np.ndarray, turns: int = 20) -> np
     """The probability that each row is toxic, from its votes (0 or 1) and its known label.
 
     Expectation maximisation. Each class has its rate of votes for each voter, which is the voter's
-    accuracy; the covariance of votes within the classes is shared, so voters that fire together
-    beyond what the class explains are counted as the one opinion they are.
+    accuracy, and what a vote or its absence says is the ratio of those rates. Votes also correlate
+    within the classes; a voter's word is shared among all that repeat it. The known label votes with
+    a fixed accuracy, which keeps the classes from drifting to whatever splits the votes best.
     """
-    votes = np.column_stack([votes, known]).astype(float)
-    p = np.where(known == 1, 0.95, 0.05)
+    votes = votes.astype(float)
+    belief = np.where(known == 1, 1, -1) * math.log(KNOWN_RIGHT / (1 - KNOWN_RIGHT))
+    p = 1 / (1 + np.exp(-belief))
     for _ in range(turns):
-        share = np.clip(p.mean(), 0.01, 0.99)
-        on, off = p @ votes / max(p.sum(), 1e-9), (1 - p) @ votes / max((1 - p).sum(), 1e-9)
+        on, off = (p @ votes + 0.1) / (p.sum() + 0.2), ((1 - p) @ votes + 0.1) / ((1 - p).sum() + 0.2)
         toxic, other = votes - on, votes - off
-        shared = (toxic.T * p @ toxic + other.T * (1 - p) @ other) / len(votes)
-        # Some variance of its own for each voter, so that few rows cannot make one infallible.
-        weights = np.linalg.solve(shared + 0.02 * np.eye(len(shared)), on - off)
-        odds = (votes - (on + off) / 2) @ weights + math.log(share / (1 - share))
+        shared = (toxic.T * p @ toxic + other.T * (1 - p) @ other) / len(votes) + 1e-6 * np.eye(len(on))
+        spread = np.sqrt(np.diag(shared))
+        alike = ((shared / np.outer(spread, spread)) ** 2).sum(0)
+        odds = votes @ (np.log(on / off) / alike) + (1 - votes) @ (np.log((1 - on) / (1 - off)) / alike) + belief
         p = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return p
 
@@ -192,7 +195,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> Tox
             yield pa.record_batch({"x": pa.array(x, pa.list_(pa.float64())), "y": batch["y"].cast(pa.int32())})
 
     seen = sorted((tuple(r.x), r.y) for r in rows.mapInArrow(counted, "x array<double>, y int").collect())
-    counts = np.array([r[0] for r in seen]).reshape(len(seen), -1)
+    counts = np.array([r[0] for r in seen]).reshape(len(seen), len(Voters(stems).names) + 1)
     return fit(stems, counts, np.array([r[1] for r in seen]))
 
 

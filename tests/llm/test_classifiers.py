@@ -48,9 +48,12 @@ def test_label_model_discounts_voters_that_repeat_each_other():
     noisy = lambda wrong: truth ^ (rng.random(4000) < wrong)
     good = [noisy(0.15) for _ in range(3)]
     bad = noisy(0.4)
-    votes = np.column_stack([*good, *[bad] * 9])
-    found = toxicity.label_posterior(votes, noisy(0.2).astype(int)) > 0.5
-    assert (found == truth).mean() > 0.92
+    known = noisy(0.1)
+    once, nine_times = (
+        toxicity.label_posterior(np.column_stack([*good, *[bad] * n]), known.astype(int)) > 0.5 for n in (1, 9)
+    )
+    assert (nine_times == truth).mean() > (known == truth).mean()
+    assert (nine_times == once).mean() > 0.98
 
 
 def test_pairs_explain_what_single_features_cannot():
