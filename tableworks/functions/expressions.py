@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # A finite decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent. Anything else, such as 'NaN', 'Infinity', '12,5' or
 # Java's '1d' suffix, is not a number here.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def parse_number(text: Column) -> Column:

@@ -11,8 +11,13 @@ from tableworks.session import ensure_checkpoint_dir
 
 
 def new_rows(incoming: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Incoming rows whose (single or composite) key is absent from ``target``."""
-    return incoming.join(target.select(*keys).distinct(), list(keys), "left_anti")
+    """Incoming rows whose (single or composite) key is absent from ``target``.
+
+    The target is first cut down to the incoming keys, which the planner can send to its
+    tasks when they are few, so adding a little to a large table does not shuffle the table.
+    """
+    known = target.select(*keys).join(incoming.select(*keys), list(keys), "left_semi")
+    return incoming.join(known, list(keys), "left_anti")
 
 
 def matching_rows(target: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -96,7 +101,6 @@ def ancestors(
     edges: DataFrame,
     child_col: str = "child",
     parent_col: str = "parent",
-    max_depth: int = 10_000,
 ) -> DataFrame:
     """Every (node, ancestor, depth) reached by following parent links one or more times.
 
@@ -118,7 +122,7 @@ def ancestors(
     ).checkpoint()
     seen = frontier
     depth = 1
-    while depth < max_depth:
+    while True:
         step = (
             frontier.alias("f")
             .join(links.alias("l"), F.col("f.ancestor") == F.col("l.node"))
@@ -139,14 +143,8 @@ def ancestors(
 
 
 def series(spark: SparkSession, start: int, stop: int, col: str = "nums") -> DataFrame:
-    """The integers ``start`` to ``stop`` in column ``col``.
+    """The integers ``start`` to ``stop`` as bigints in column ``col``, none if ``stop`` is smaller.
 
-    Written as a recursive query (each row is the previous plus one) for short series;
-    ``spark.range`` generates long ones in parallel without a recursion limit.
+    What a recursive query counts up row by row is generated in parallel, at any length.
     """
-    if stop - start < 100:
-        return spark.sql(
-            f"WITH RECURSIVE s({col}) AS (SELECT {int(start)} UNION ALL "
-            f"SELECT {col} + 1 FROM s WHERE {col} < {int(stop)}) SELECT {col} FROM s"
-        )
     return spark.range(start, stop + 1).withColumnRenamed("id", col)

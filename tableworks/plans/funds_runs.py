@@ -51,7 +51,8 @@ def run_fetch_day(spark: SparkSession, reports: DataFrame, store: TableStore, da
     """Load one fetch date's reports; False when that date was already loaded."""
     use_utc(spark)
     day = as_date(day)
-    key = day.isoformat()
+    # The prefix keeps the run apart from other pipelines' runs in the same store.
+    key = f"funds-{day.isoformat()}"
     if store.is_committed(key):
         return False
     store.begin(key)

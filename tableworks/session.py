@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import Column, SparkSession
@@ -42,6 +43,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd")
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the streaming query that a checkpoint belongs to.
+
+    Batches are numbered anew for each checkpoint, so a batch is only told apart from
+    another query's by both.
+    """
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
 def ts_literal(value: dt.datetime | dt.date | str) -> Column:
     """A ``timestamp`` literal read in the session time zone (UTC in every pipeline)."""
     if isinstance(value, dt.datetime):

@@ -56,12 +56,15 @@ def write_jdbc(
 
 
 def upsert_sql(table: str, staging: str, keys: Sequence[str], columns: Sequence[str]) -> list[str]:
-    """The statements that apply a staged batch: delete matched keys, insert all."""
+    """The statements that apply a staged batch: delete matched keys, insert all.
+
+    A retried task may have staged its rows twice, so repeats are inserted once.
+    """
     match = " AND ".join(f"t.{k} = s.{k}" for k in keys)
     cols = ", ".join(columns)
     return [
         f"DELETE FROM {table} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {match})",
-        f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}",
+        f"INSERT INTO {table} ({cols}) SELECT DISTINCT {cols} FROM {staging}",
     ]
 
 

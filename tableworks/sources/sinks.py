@@ -3,9 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from tableworks.sources.files import CSV_NULL
 
+#: Types that rows can't be sorted by.
+UNORDERED = (T.MapType, T.VariantType)
+
+
+def gathered(df: DataFrame, partition_col: str) -> DataFrame:
+    """``df`` dealt out by ranges of ``partition_col``, then of its other columns.
+
+    A folder's rows lie in few tasks and give few files, yet a value that fills much of the
+    table is shared by several.
+    """
+    others = [f.name for f in df.schema if f.name != partition_col and not isinstance(f.dataType, UNORDERED)]
+    return df.repartitionByRange(partition_col, *others[:2])
+
 
 def write_csv_by(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
     """Header-less CSV with one sub-folder per value of ``partition_col``.
@@ -14,7 +28,8 @@ def write_csv_by(df: DataFrame, path: str, partition_col: str, mode: str = "over
     trims them by default), and an empty string stays distinct from a null.
     """
     (
-        df.write.mode(mode)
+        gathered(df, partition_col)
+        .write.mode(mode)
         .partitionBy(partition_col)
         .option("header", False)
         .option("ignoreLeadingWhiteSpace", False)
@@ -41,4 +56,4 @@ def write_csv(
 def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "append") -> None:
     """Parquet laid out by ``partition_col`` (for example ``record_date``), so readers
     filtering on it list and read only the matching folders."""
-    df.write.mode(mode).partitionBy(partition_col).parquet(path)
+    gathered(df, partition_col).write.mode(mode).partitionBy(partition_col).parquet(path)

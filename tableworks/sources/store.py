@@ -24,6 +24,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tableworks.sources.sinks import gathered
+
 CATALOG_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -60,8 +62,11 @@ class TableStore:
                 .select("seq", "run_key", "table", "kind")
                 .collect()
             )
-        except AnalysisException:
-            return []
+        except AnalysisException as e:
+            # Only a store without any run has no catalog; one that can't be read is an error.
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
         return sorted((r.seq, r.run_key, r.table, r.kind) for r in rows)
 
     def committed_runs(self) -> list[str]:
@@ -119,7 +124,7 @@ class TableStore:
     def append(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Add ``df`` to ``name`` as this run's rows (rewritten whole on a retry)."""
         pending = self._require_run()
-        writer = df.write.mode("overwrite")
+        writer = (gathered(df, partition_by) if partition_by else df).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(f"{self.root}/{name}/data/run={pending.run_key}")

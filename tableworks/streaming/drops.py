@@ -2,7 +2,7 @@
 
 Drops land as files in a folder; each micro-batch is applied to a ``TableStore`` in
 ``foreachBatch``. The business dates of a batch are applied in ascending order with
-the same rules as the batch jobs, and committed under its batch id, so a batch that
+the same rules as the batch jobs, and committed under the stream's id and the batch's number, so a batch that
 is replayed after a restart (Structured Streaming re-runs the last uncommitted batch
 with the same files) finds itself committed and writes nothing twice. A drop should
 land as one file so that it is checked as a whole.
@@ -21,7 +21,7 @@ from tableworks.operators.relational import new_rows
 from tableworks.plans import lending
 from tableworks.plans.lending_model import BORROWERS, LEDGER_COLUMNS, LOAN_TXNS, USERS_COLUMNS, Entity
 from tableworks.plans.lending_runs import LEDGER, QUARANTINE, STORED_SCHEMAS
-from tableworks.session import use_utc
+from tableworks.session import stream_id, use_utc
 from tableworks.sources.store import TableStore
 
 
@@ -36,14 +36,14 @@ def drop_stream(spark: SparkSession, landing: str, entity: Entity, files_per_bat
     )
 
 
-def apply_ledger_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+def apply_ledger_batch(store: TableStore, batch: DataFrame, stream: str, batch_id: int) -> None:
     """Append the batch's new valid transactions.
 
     Drops are checked per business date (a date holding different rows for one id is
     quarantined) and, within the batch, the earliest accepted date of each id wins:
     the same result as applying the batch's dates one by one, in one pass.
     """
-    key = f"{LOAN_TXNS.name}-{batch_id:08d}"
+    key = f"{LOAN_TXNS.name}-{stream}-{batch_id:08d}"
     if store.is_committed(key):
         return
     store.begin(key)
@@ -59,10 +59,12 @@ def apply_ledger_batch(store: TableStore, batch: DataFrame, batch_id: int) -> No
         raise
 
 
-def apply_borrower_batch(store: TableStore, batch: DataFrame, batch_id: int, run_ts: dt.datetime) -> None:
+def apply_borrower_batch(
+    store: TableStore, batch: DataFrame, stream: str, batch_id: int, run_ts: dt.datetime
+) -> None:
     """Upsert the batch's accepted borrower rows into the stored table (the latest
     accepted date of each user wins, as when dates are applied one by one)."""
-    key = f"{BORROWERS.name}-{batch_id:08d}"
+    key = f"{BORROWERS.name}-{stream}-{batch_id:08d}"
     if store.is_committed(key):
         return
     store.begin(key)
@@ -86,7 +88,7 @@ def start_ledger_stream(
     use_utc(spark)
     return (
         drop_stream(spark, landing, LOAN_TXNS, files_per_batch)
-        .writeStream.foreachBatch(lambda df, batch_id: apply_ledger_batch(store, df, batch_id))
+        .writeStream.foreachBatch(lambda df, n: apply_ledger_batch(store, df, stream_id(spark, checkpoint), n))
         .option("checkpointLocation", checkpoint)
         .start()
     )
@@ -100,7 +102,7 @@ def start_borrower_stream(
     use_utc(spark)
     return (
         drop_stream(spark, landing, BORROWERS)
-        .writeStream.foreachBatch(lambda df, batch_id: apply_borrower_batch(store, df, batch_id, run_ts))
+        .writeStream.foreachBatch(lambda df, n: apply_borrower_batch(store, df, stream_id(spark, checkpoint), n, run_ts))
         .option("checkpointLocation", checkpoint)
         .start()
     )

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tableworks.plans import funds
 from tableworks.plans.funds_runs import REJECTED, STAGE
-from tableworks.session import use_utc
+from tableworks.session import stream_id, use_utc
 from tableworks.sources.store import TableStore
 
 REPORT_SCHEMA = T.StructType(
@@ -21,11 +21,11 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def apply_report_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+def apply_report_batch(store: TableStore, batch: DataFrame, stream: str, batch_id: int) -> None:
     """Stage the first arrival of each new (scheme_code, record_date) in the batch and
-    quarantine records without a scheme code. Committed under the batch id, so a
+    quarantine records without a scheme code. Committed under the stream's id and the batch's number, so a
     batch replayed after a restart loads nothing twice."""
-    key = f"batch-{batch_id:08d}"
+    key = f"reports-{stream}-{batch_id:08d}"
     if store.is_committed(key):
         return
     store.begin(key)
@@ -52,7 +52,7 @@ def start_report_stream(
         .parquet(landing)
     )
     return (
-        stream.writeStream.foreachBatch(lambda df, batch_id: apply_report_batch(store, df, batch_id))
+        stream.writeStream.foreachBatch(lambda df, n: apply_report_batch(store, df, stream_id(spark, checkpoint), n))
         .option("checkpointLocation", checkpoint)
         .start()
     )

@@ -41,13 +41,14 @@ OUTPUT_COLUMNS = (
 
 def counted_readings(readings: DataFrame, window: str = "10 minutes", grace: str = "1 hour") -> DataFrame:
     """Readings with their window and close time, keeping the on-time ones only."""
-    with_window = readings.withColumn("_w", F.window("timestamp", window)).select(
+    arrival_end = F.window(F.coalesce("received_at", "timestamp"), window)["end"]
+    with_window = readings.withColumn("_w", F.window("timestamp", window)).withColumn("_a", arrival_end).select(
         "*",
         F.col("_w.start").alias("window_start"),
         F.col("_w.end").alias("window_end"),
         # Watermarks need TIMESTAMP; the session is UTC, so the cast is exact.
-        (F.col("_w.end") + F.expr(f"INTERVAL {grace}")).cast("timestamp").alias("close_at"),
-    ).drop("_w")
+        (F.least("_w.end", "_a") + F.expr(f"INTERVAL {grace}")).cast("timestamp").alias("close_at"),
+    ).drop("_w", "_a")
     return with_window
 
 
@@ -55,13 +56,18 @@ def rollup_closed_windows(
     readings: DataFrame,
     window: str = "10 minutes",
     grace: str = "1 hour",
-    watermark_delay: str = "71 minutes",
 ) -> DataFrame:
     """The streaming aggregation (also valid on a batch DataFrame, where every window
-    is complete). ``watermark_delay`` must cover window length plus grace."""
+    is complete).
+
+    Windows close as readings arrive: on-time readings close at most a window and its grace
+    after their arrival, so that is how far the watermark stays behind. A reading stamped
+    later than it arrived closes with the window of its arrival, so that a clock that runs
+    ahead cannot close other devices' windows; its own window may then come in parts.
+    """
     timed = counted_readings(readings, window, grace)
     if readings.isStreaming:
-        timed = timed.withWatermark("close_at", watermark_delay)
+        timed = timed.withWatermark("close_at", f"{window} {grace} 1 minute")
     on_time = timed.filter(
         F.col("timestamp").isNotNull()
         & F.col("device").isNotNull()

@@ -84,5 +84,5 @@ def test_staged_upsert_statements():
         "WHERE t.loan_id = s.loan_id AND t.user_id = s.user_id)"
     )
     assert insert == (
-        "INSERT INTO user_loans (loan_id, user_id, status) SELECT loan_id, user_id, status FROM user_loans_staging"
+        "INSERT INTO user_loans (loan_id, user_id, status) SELECT DISTINCT loan_id, user_id, status FROM user_loans_staging"
     )
