@@ -243,6 +243,35 @@ def scheme_name_conflicts(stage: DataFrame, max_len: int = 50) -> DataFrame:
     ).filter((F.col("n_codes") > 1) | (F.col("name_length") > max_len))
 
 
+def scheme_performance(stage: DataFrame) -> DataFrame:
+    """Return, volatility and worst fall of each scheme with two prices or more, ranked by
+    return within its category.
+
+    Stand-ins for missing prices and dates don't count, but the category is that of the scheme's
+    first stage row whatever it holds, as in the scheme dimension. A scheme has one row a date,
+    so all its windows share one shuffle of bounded groups.
+    """
+    by_date = Window.partitionBy("scheme_code").orderBy("record_date")
+    priced = (
+        stage.withColumn("_category", F.first("mutual_fund_category").over(by_date))
+        .filter((F.col("net_asset_value") > 0) & (F.col("record_date") != F.lit(MISSING_DATE)))
+        .withColumn("_price", F.col("net_asset_value").cast("double"))
+        .withColumn("_change", F.col("_price") / F.lag("_price").over(by_date) - 1)
+        .withColumn("_fall", 1 - F.col("_price") / F.max("_price").over(by_date))
+    )
+    schemes = priced.groupBy("scheme_code").agg(
+        F.first("_category").alias("mutual_fund_category"),
+        F.min("record_date").alias("first_date"),
+        F.max("record_date").alias("last_date"),
+        F.count(F.lit(1)).alias("n_prices"),
+        (F.max_by("_price", "record_date") / F.min_by("_price", "record_date") - 1).alias("total_return"),
+        F.stddev_samp("_change").alias("volatility"),
+        F.max("_fall").alias("max_drawdown"),
+    )
+    best_first = Window.partitionBy("mutual_fund_category").orderBy(F.desc("total_return"))
+    return schemes.filter(F.col("n_prices") > 1).withColumn("category_rank", F.rank().over(best_first))
+
+
 # ---------------------------------------------------------------------------
 # One-batch loads over the reports table (every report at once, empty start)
 
@@ -296,6 +325,11 @@ def fact_report(spark: SparkSession, root: str) -> DataFrame:
     return fact_rows(_empty(spark, FACT_SCHEMA), stage, categories, schemes)
 
 
+def scheme_performance_report(spark: SparkSession, root: str) -> DataFrame:
+    """How every scheme did over all loaded prices."""
+    return scheme_performance(_stage_all(spark, root))
+
+
 def date_labels_report(spark: SparkSession, root: str) -> DataFrame:
     return label_reports(_reports(spark, root))
 
@@ -456,3 +490,17 @@ REJECTED_RECORDS_SQL = "WITH" + ",".join([_LINES_SQL, _PARSED_SQL, _CLEAN_SQL])
 SELECT p.report_id, p.line_no, p.scheme_code_text, p.scheme_name
 FROM parsed p JOIN cleaned c ON p.report_id = c.report_id AND p.line_no = c.line_no
 WHERE c.scheme_code IS NULL"""
+
+SCHEME_PERFORMANCE_SQL = f"""
+WITH stage AS ({LOAD_STAGE_SQL}),
+c AS (SELECT scheme_code, arg_min(mutual_fund_category, record_date) AS category FROM stage GROUP BY scheme_code),
+p AS (SELECT scheme_code, record_date AS d, CAST(net_asset_value AS DOUBLE) AS v FROM stage
+      WHERE net_asset_value > 0 AND record_date <> DATE '1970-01-01'),
+w AS (SELECT *, v / lag(v) OVER o - 1 AS change, 1 - v / max(v) OVER o AS fall
+      FROM p WINDOW o AS (PARTITION BY scheme_code ORDER BY d)),
+s AS (SELECT scheme_code, min(d) AS first_date, max(d) AS last_date, count(*) AS n_prices,
+             arg_max(v, d) / arg_min(v, d) - 1 AS total_return, stddev_samp(change) AS volatility, max(fall) AS max_drawdown
+      FROM w GROUP BY scheme_code HAVING count(*) > 1)
+SELECT scheme_code, category AS mutual_fund_category, first_date, last_date, n_prices, total_return, volatility, max_drawdown,
+       CAST(rank() OVER (PARTITION BY category ORDER BY total_return DESC) AS INTEGER) AS category_rank
+FROM s JOIN c USING (scheme_code)"""

@@ -98,6 +98,11 @@ def run_all(spark: SparkSession, reports: DataFrame, store: TableStore, days: It
 
 def replayed_fact(reports: DataFrame, until: dt.date | None = None) -> DataFrame:
     """The fact after loading every fetch date (up to ``until``) in order, in one pass."""
+    return replayed_tables(reports, until)[FACT]
+
+
+def replayed_tables(reports: DataFrame, until: dt.date | None = None) -> dict[str, DataFrame]:
+    """Stage, dimensions and fact as loading every fetch date in order leaves them."""
     if until is not None:
         reports = reports.filter(F.to_date("fetched_at") <= F.lit(until))
     spark = reports.sparkSession
@@ -130,20 +135,78 @@ def replayed_fact(reports: DataFrame, until: dt.date | None = None) -> DataFrame
             "scheme_code", F.col("_a.scheme_name").alias("scheme_name"),
         )
     )
-    empty_fact = empty_like(spark, funds.FACT_SCHEMA)
-    return funds.fact_rows(empty_fact, stage.drop("_run"), categories, schemes)
+    stage = stage.drop("_run")
+    fact = funds.fact_rows(empty_like(spark, funds.FACT_SCHEMA), stage, categories, schemes)
+    return {STAGE: stage, CATEGORIES: categories, SCHEMES: schemes, FACT: fact}
 
 
-def daily_run_report(spark: SparkSession, root: str) -> DataFrame:
-    """The fact after loading every fetch date of the reports table in order."""
+def backfill(spark: SparkSession, reports: DataFrame, store: TableStore, days: Iterable[dt.date]) -> None:
+    """Load the reports of ``days`` into an empty store at once, leaving what their runs would.
+
+    All dates count as loaded afterwards, so the next one goes through ``run_fetch_day``.
+    """
     use_utc(spark)
-    return replayed_fact(read_table(spark, root, "nav_reports"))
+    if store.committed_runs():
+        raise ValueError("only an empty store can be filled at once; load later dates with run_fetch_day")
+    days = sorted(days)
+    keys = [f"funds-{day.isoformat()}" for day in days]
+    reports = reports.filter(F.to_date("fetched_at") <= F.lit(days[-1]))
+    tables = replayed_tables(reports)
+    store.begin(keys[-1])
+    try:
+        with ThreadPoolExecutor(max_workers=5) as pool:
+            writes = [pool.submit(store.replace, name, tables[name]) for name in (CATEGORIES, SCHEMES)]
+            writes += [pool.submit(store.append, name, tables[name], "record_date") for name in (STAGE, FACT)]
+            rejected = funds.rejected_records(funds.records_from_reports(reports))
+            writes.append(pool.submit(store.append, REJECTED, rejected))
+            for write in writes:
+                write.result()
+        store.commit(covers=keys)
+    except BaseException:
+        store.abort()
+        raise
 
 
-def daily_run_stored(spark: SparkSession, root: str) -> DataFrame:
-    """The same fact produced by the per-date runs against a fresh store."""
+def _opened(spark: SparkSession, store: TableStore | None) -> TableStore:
     use_utc(spark)
-    store = TableStore(spark, new_run_dir(spark, "funds"))
+    return store or TableStore(spark, new_run_dir(spark, "funds"))
+
+
+def daily_run_report(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Bring a store up to date with every fetched report; returns the stored fact.
+
+    An empty store takes the history in one pass and only the last fetch date as a run; one
+    that holds dates already resumes after them.
+    """
+    store = _opened(spark, store)
     reports = read_table(spark, root, "nav_reports")
-    run_all(spark, reports, store)
+    days = fetch_dates(reports)
+    if len(days) > 2 and not store.committed_runs():
+        backfill(spark, reports, store, days[:-1])
+    run_all(spark, reports, store, days)
+    return store.read_appended(FACT, funds.FACT_SCHEMA)
+
+
+def store_stage(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Add to the stage the (scheme code, date) pairs it lacks; returns the whole stage."""
+    store = _opened(spark, store)
+    records = funds.records_from_reports(read_table(spark, root, "nav_reports"))
+    added = funds.stage_rows(store.read_appended(STAGE, funds.STAGE_SCHEMA), records)
+    store.publish("stage", {}, {STAGE: added}, "record_date")
+    return store.read_appended(STAGE, funds.STAGE_SCHEMA).select(*funds.STAGE_COLUMNS)
+
+
+def store_fact(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Load stage, dimensions and fact from every report; returns the whole fact."""
+    store = _opened(spark, store)
+    store_stage(spark, root, store)
+    stage = store.read_appended(STAGE, funds.STAGE_SCHEMA)
+    categories = store.read(CATEGORIES, funds.CATEGORY_SCHEMA)
+    categories = categories.unionByName(funds.new_categories(categories, stage))
+    categories = store.publish("categories", {CATEGORIES: categories})[CATEGORIES]
+    schemes = store.read(SCHEMES, funds.SCHEME_SCHEMA)
+    schemes = schemes.unionByName(funds.new_schemes(schemes, stage, categories))
+    schemes = store.publish("schemes", {SCHEMES: schemes})[SCHEMES]
+    added = funds.fact_rows(store.read_appended(FACT, funds.FACT_SCHEMA), stage, categories, schemes)
+    store.publish("fact", {}, {FACT: added}, "record_date")
     return store.read_appended(FACT, funds.FACT_SCHEMA)

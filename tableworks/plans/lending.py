@@ -157,7 +157,20 @@ def ledger_table(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The append-only ledger after every drop: the first accepted drop of each
     transaction id wins, so replays in later drops change nothing."""
     accepted, quarantine = accepted_rows(raw, LOAN_TXNS)
-    return earliest_per_key(accepted, LOAN_TXNS.keys).select(*LEDGER_COLUMNS), quarantine
+    ledger = earliest_per_key(accepted, LOAN_TXNS.keys).select(*LEDGER_COLUMNS)
+    return ledger, without_known(quarantine, ledger)
+
+
+def without_known(quarantine: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ledger's quarantine without conflicting rows of ids that an earlier drop settled:
+    those are replays, which are skipped whatever they hold."""
+    conflict = F.array_contains("rules", "conflict")
+    ids = quarantine.filter(conflict).select("row_key")
+    settled = ledger.select(
+        F.col("transaction_id").cast("string").alias("row_key"), F.col("business_date").alias("_first")
+    ).join(ids, "row_key", "left_semi")
+    late = (quarantine["row_key"] == settled["row_key"]) & (F.col("_first") < quarantine["business_date"])
+    return quarantine.join(settled, late & conflict, "left_anti")
 
 
 def valid_resolutions(raw: DataFrame) -> DataFrame:

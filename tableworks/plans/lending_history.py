@@ -139,11 +139,14 @@ class History:
         ``lending.loan_balances`` over the current tables), reusing this history."""
         user_loans = latest_per_key(self.user_loans, USER_LOANS.keys)
         offers = latest_per_key(self.offers, LOAN_OFFERS.keys)
-        totals = self.daily.groupBy("loan_id").agg(
+        return lending.loan_balances(user_loans, offers, self.current_totals(), self.until, run_ts)
+
+    def current_totals(self) -> DataFrame:
+        """Ledger totals per loan on ``until``."""
+        return self.daily.groupBy("loan_id").agg(
             F.coalesce(F.sum("_borrow"), F.lit(0)).cast("decimal(15,2)").alias("total_borrow"),
             F.coalesce(F.sum("_repay"), F.lit(0)).cast("decimal(15,2)").alias("total_repayment"),
         )
-        return lending.loan_balances(user_loans, offers, totals, self.until, run_ts)
 
     def balances_for(self, loan_probes: DataFrame) -> DataFrame:
         """Balances of the user-loan states in ``loan_probes`` (loan_id, user_id,
@@ -169,7 +172,11 @@ def first_balances(spark: SparkSession, root: str, until: dt.date | str = lendin
     """Each pair's balance on the first business date it qualified (Approved or Active
     and its loan has an offer), computed from the drops up to that date and stamped
     with that date at midnight; later changes never alter it."""
-    hist = History(spark, root, until)
+    return first_balances_of(History(spark, root, until))
+
+
+def first_balances_of(hist: History) -> DataFrame:
+    """``first_balances`` of a history that is at hand."""
     versions = hist.user_loans
     first_offer = hist.offers.groupBy("loan_id").agg(F.min("business_date").alias("_offer_day"))
     # A pair has at most one version per drop, so this window is bounded by the
@@ -220,6 +227,52 @@ def stored_resolution_pairs(hist: History) -> DataFrame:
     return owing.select(F.col("user_id").alias("defaulter_id"), "loan_id").distinct()
 
 
+def default_rows(hist: History, dates: Sequence[dt.date]) -> DataFrame:
+    """Every pair in default on each of ``dates``, from the drops up to that date alone.
+
+    Loan state, offer and repaid total change only with a drop, so each has a span of dates
+    for every version. Where the three spans of a loan overlap the balance is fixed, and only
+    the dates on which it is overdue are listed: the work follows the rows returned.
+    """
+    def spans(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        # One row a key and drop, so a window holds no more rows than there are dates.
+        following = F.lead("business_date").over(Window.partitionBy(*keys).orderBy("business_date"))
+        return df.withColumn(f"{name}_to", following).withColumnRenamed("business_date", f"{name}_from")
+
+    so_far = Window.partitionBy("loan_id").orderBy("business_date")
+    repaid = hist.daily.select(
+        "loan_id", "business_date", F.sum(F.coalesce("_repay", F.lit(0))).over(so_far).alias("repaid")
+    )
+    # Nothing is repaid before a loan's first transaction: a span without a start.
+    before_any = hist.offers.select("loan_id").distinct().select(
+        "loan_id", F.lit(None).cast("date").alias("business_date"), F.lit(0).alias("repaid")
+    )
+    loans = spans(hist.user_loans, ["loan_id", "user_id"], "loan").filter(F.col("status").isin(list(BALANCE_STATUSES)))
+    offers = spans(hist.offers.select("loan_id", "tenure", "total_amount", "business_date"), ["loan_id"], "offer")
+    repaid = spans(before_any.unionByName(repaid), ["loan_id"], "repaid")
+    start = F.greatest("loan_from", "offer_from", "repaid_from")
+    end = F.least("loan_to", "offer_to", "repaid_to")  # null where no version follows
+    due = lending.due_date(F.col("approved_date"), F.col("tenure"))
+    fixed = (
+        loans.join(offers, "loan_id")
+        .join(repaid, "loan_id")
+        .select(
+            F.col("user_id").alias("defaulter_id"), "loan_id", start.alias("start"), end.alias("end"), due.alias("due"),
+            (F.col("total_amount") - F.col("repaid")).cast("decimal(15,2)").alias("remaining_balance"),
+        )
+        .filter((F.col("remaining_balance") > 0) & (F.col("end").isNull() | (F.col("start") < F.col("end"))))
+    )
+    all_dates = F.lit(list(dates)) if dates else F.array().cast("array<date>")
+    overdue = F.filter(
+        all_dates,
+        lambda d: (d >= F.col("start")) & (d > F.col("due")) & (F.col("end").isNull() | (d < F.col("end"))),
+    )
+    return fixed.withColumn("business_date", F.explode(overdue)).select(
+        "business_date", "defaulter_id", "loan_id", "remaining_balance",
+        F.datediff("business_date", "due").cast("int").alias("days_past_due"),
+    )
+
+
 def replayed_balances(
     spark: SparkSession,
     root: str,

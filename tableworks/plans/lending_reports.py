@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableworks.functions.expressions import approx_distinct
+from tableworks.operators.components import connected_components, star_links
 from tableworks.operators.quality import broken_rules, duplicate_keys, orphans
 from tableworks.operators.relational import new_rows, not_in, ordered_concat
 from tableworks.plans import lending
@@ -167,6 +168,69 @@ def scan_business_date(
     return read_drop(spark, f"{root.rstrip('/')}/{ent.name}.parquet", ent.schema, business_date)
 
 
+def vintage_repayment(ledger: DataFrame, until: dt.date | str = lending.DEFAULT_AS_OF) -> DataFrame:
+    """Share of the money borrowed by each month's new loans that is repaid within k x 30 days.
+
+    The ledger is summed per loan and day first, so the window that spreads a loan's start over
+    its days holds one row a day however many transactions the loan has. A period is listed only
+    once it is over for the month's last loan.
+    """
+    until = F.lit(as_date(until))
+    amount = lambda kind: F.sum(F.when(F.col("transaction_type") == kind, F.col("amount")).otherwise(0))
+    days = ledger.groupBy("loan_id", F.to_date("transaction_date").alias("day")).agg(
+        amount("Borrow").alias("borrowed"), amount("Repay").alias("repaid"),
+        F.max(F.col("transaction_type") == "Borrow").alias("_borrows"),
+    )
+    start = F.min(F.when(F.col("_borrows"), F.col("day"))).over(Window.partitionBy("loan_id"))
+    days = days.withColumn("start", start).filter(F.col("start").isNotNull()).withColumn("vintage", F.trunc("start", "month"))
+    by_period = (
+        # Undated money is borrowed but never repaid in a period.
+        days.groupBy("vintage", F.greatest(F.lit(1), F.ceil(F.datediff("day", "start") / 30)).cast("int").alias("period"),
+                     F.col("day").isNotNull().alias("_dated"))
+        .agg(F.sum("borrowed").alias("borrowed"), F.sum("repaid").alias("repaid"),
+             F.count_if((F.col("day") == F.col("start"))).alias("_starts"))
+    )
+    vintages = by_period.groupBy("vintage").agg(
+        F.sum("_starts").cast("long").alias("n_loans"), F.sum("borrowed").cast("decimal(20,2)").alias("borrowed"),
+        F.collect_list(F.when(F.col("_dated"), F.struct("period", "repaid"))).alias("_repaid"),
+    )
+    over = F.floor(F.datediff(until, F.last_day("vintage")) / 30).cast("int")
+    periods = vintages.filter(over >= 1).withColumn("period", F.explode(F.sequence(F.lit(1), over)))
+    within = F.filter("_repaid", lambda r: r["period"] <= F.col("period"))
+    total = F.aggregate(within, F.lit(0).cast("decimal(38,2)"), lambda s, r: (s + r["repaid"]).cast("decimal(38,2)"))
+    out = periods.select("vintage", "period", "n_loans", "borrowed", total.cast("decimal(20,2)").alias("repaid"))
+    share = F.when(F.col("borrowed") != 0, F.col("repaid").cast("double") / F.col("borrowed").cast("double"))
+    return out.withColumn("repaid_share", share)
+
+
+def vintage_repayment_report(spark: SparkSession, root: str) -> DataFrame:
+    """Repayment curve of each month's new loans."""
+    return vintage_repayment(lending.ledger_current(spark, root))
+
+
+def connected_borrowers(user_loans: DataFrame, kyc: DataFrame, balances: DataFrame) -> DataFrame:
+    """Borrowers linked through a shared loan or identity check, with their group's balance.
+
+    A loan counts once for its group, however many of its borrowers hold it.
+    """
+    links = star_links(user_loans, "user_id", "loan_id").union(star_links(kyc, "user_id", "kyc_id"))
+    groups = connected_components(links).select(F.col("id").alias("user_id"), F.col("component").alias("group_id"))
+    loans = balances.join(groups, "user_id").groupBy("group_id", "loan_id").agg(F.first("remaining_balance").alias("owed"))
+    owed = loans.groupBy("group_id").agg(F.sum("owed").alias("owed"))
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    totals = sizes.join(owed, "group_id", "left").withColumn(
+        "group_balance", F.coalesce("owed", F.lit(0)).cast("decimal(25,2)")
+    )
+    return groups.join(totals, "group_id").select("user_id", "group_id", "group_size", "group_balance")
+
+
+def connected_borrowers_report(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of connected borrowers with what each group owes."""
+    return connected_borrowers(
+        lending.user_loans_current(spark, root), lending.kyc_current(spark, root), lending.balances_report(spark, root)
+    )
+
+
 def approx_distinct_borrowers(txns: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct borrowers transacting per business date (mergeable HLL
     sketch; exact for small days)."""
@@ -358,3 +422,31 @@ QUARANTINE_SUMMARY_SQL = "SELECT entity, business_date, reason, count(*) AS n_ro
             _dom("is_resolved", ("Yes", "No")), _len("executive_name", 100), _len("contact_number", 15)]),
     ]
 ) + "\n) q GROUP BY entity, business_date, reason"
+
+VINTAGE_REPAYMENT_SQL = f"""
+WITH l AS ({lending.TRANSACTIONS_LEDGER_SQL}),
+starts AS (SELECT loan_id, min(CAST(transaction_date AS DATE)) AS start FROM l WHERE transaction_type = 'Borrow'
+           GROUP BY loan_id HAVING start IS NOT NULL),
+v AS (SELECT date_trunc('month', start)::DATE AS vintage, s.*, l.transaction_type AS kind, l.amount,
+             CAST(l.transaction_date AS DATE) AS day FROM starts s JOIN l USING (loan_id)),
+p AS (SELECT DISTINCT vintage, unnest(range(1, 1 + (DATE '2025-03-31' - last_day(vintage)) // 30)) AS period
+      FROM (SELECT DISTINCT vintage FROM v) WHERE DATE '2025-03-31' - last_day(vintage) >= 30)
+SELECT vintage, CAST(period AS INTEGER) AS period, count(DISTINCT loan_id) AS n_loans,
+       coalesce(sum(amount) FILTER (WHERE kind = 'Borrow'), 0) AS borrowed,
+       coalesce(sum(amount) FILTER (WHERE kind = 'Repay' AND day - start <= 30 * period), 0) AS repaid,
+       CAST(coalesce(sum(amount) FILTER (WHERE kind = 'Repay' AND day - start <= 30 * period), 0) AS DOUBLE)
+         / nullif(CAST(sum(amount) FILTER (WHERE kind = 'Borrow') AS DOUBLE), 0) AS repaid_share
+FROM p JOIN v USING (vintage) GROUP BY vintage, period"""
+
+CONNECTED_BORROWERS_SQL = f"""
+WITH RECURSIVE u AS ({lending.USER_LOANS_CURRENT_SQL}), k AS ({lending.KYC_CURRENT_SQL}),
+b AS ({lending.LOAN_BALANCES_SQL}),
+e AS (SELECT DISTINCT x.user_id AS a, y.user_id AS b FROM u x JOIN u y USING (loan_id) WHERE x.user_id <> y.user_id
+      UNION SELECT x.user_id, y.user_id FROM k x JOIN k y USING (kyc_id) WHERE x.user_id <> y.user_id),
+r AS (SELECT a, b FROM e UNION SELECT r.a, e.b FROM r JOIN e ON e.a = r.b),
+g AS (SELECT a AS user_id, min(b) AS group_id FROM r GROUP BY a),
+loans AS (SELECT DISTINCT group_id, loan_id, remaining_balance FROM b JOIN g USING (user_id)),
+t AS (SELECT group_id, count(*) AS group_size FROM g GROUP BY group_id),
+s AS (SELECT group_id, sum(remaining_balance) AS owed FROM loans GROUP BY group_id)
+SELECT user_id, group_id, group_size, coalesce(owed, 0) AS group_balance
+FROM g JOIN t USING (group_id) LEFT JOIN s USING (group_id)"""

@@ -16,7 +16,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,7 @@ from tableworks.functions.expressions import (
 from tableworks.session import new_run_dir, use_utc
 from tableworks.sources.files import read_csv, read_table
 from tableworks.sources.sinks import write_csv_by
+from tableworks.sources.store import TableStore
 
 LOG = logging.getLogger(__name__)
 
@@ -155,6 +156,35 @@ def cleaning_counts(readings: DataFrame) -> DataFrame:
     )
 
 
+def power_curve(stats: DataFrame, power: str = "GEN_W", wind: str = "WIND_MS", step: float = 0.5) -> DataFrame:
+    """Mean power per device and wind-speed step, beside the mean of all devices there.
+
+    ``stats`` are window statistics per device and variable; a window counts when it has a
+    mean of both variables. Only one row a device and step reaches the comparison.
+    """
+    def mean_of(variable: str):
+        return F.max(F.when(F.col("variable") == variable, F.col("avg_value")))
+
+    windows = (
+        stats.filter(F.col("variable").isin(power, wind))
+        .groupBy("device", "window_start")
+        .agg(mean_of(power).alias("_power"), mean_of(wind).alias("_wind"))
+        .dropna(subset=["_power", "_wind"])
+    )
+    # Sums of doubles depend on the order of the rows, so the mean is rounded before it is cut.
+    steps = F.round("_wind", 6) / step
+    below = F.rint(steps) - F.when(F.rint(steps) > steps, 1.0).otherwise(0.0)
+    per_device = windows.groupBy("device", (below * step).alias("wind_speed")).agg(
+        F.count(F.lit(1)).alias("n_windows"), F.sum("_power").alias("_total")
+    )
+    fleet = Window.partitionBy("wind_speed")
+    return per_device.select(
+        "device", "wind_speed", "n_windows",
+        (F.col("_total") / F.col("n_windows")).alias("avg_power"),
+        (F.sum("_total").over(fleet) / F.sum("n_windows").over(fleet)).alias("fleet_power"),
+    )
+
+
 def distinct_devices(readings: DataFrame) -> DataFrame:
     return readings.select("device").filter(F.col("device").isNotNull()).distinct()
 
@@ -282,7 +312,16 @@ def devices_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_failures_report(spark: SparkSession, root: str) -> DataFrame:
-    return parse_failures(_readings(spark, root))
+    """Write the readings whose value is no number to a quarantine and count them there."""
+    readings = _readings(spark, root)
+    bad = readings.filter(F.col("value").isNotNull() & parse_number(F.col("value")).isNull())
+    store = TableStore(spark, new_run_dir(spark, "telemetry"))
+    return parse_failures(store.publish("readings", {"readings_quarantine": bad})["readings_quarantine"])
+
+
+def power_curve_report(spark: SparkSession, root: str) -> DataFrame:
+    """Power curve of every turbine, to find those below the others at the same wind speed."""
+    return power_curve(rollup_by_variable_report(spark, root))
 
 
 def value_kinds_report(spark: SparkSession, root: str) -> DataFrame:
@@ -294,8 +333,10 @@ def preview_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_series_report(spark: SparkSession, root: str) -> DataFrame:
+    """Store the mean series of every turbine, in order of device and time."""
     readings = _readings(spark, root)
-    return device_series(rollup(readings), rollup(readings, drop_nulls=True))
+    series = device_series(rollup(readings), rollup(readings, drop_nulls=True))
+    return TableStore(spark, new_run_dir(spark, "telemetry")).publish("series", {"device_series": series})["device_series"]
 
 
 def approx_quantiles_report(spark: SparkSession, root: str) -> DataFrame:
@@ -438,6 +479,16 @@ SELECT (SELECT count(*) FROM readings) AS rows_raw,
                         AND value IS NOT NULL AND device IS NOT NULL) AS rows_complete
 FROM (SELECT DISTINCT timestamp, variable, value, device FROM readings)"""
 
+POWER_CURVE_SQL = f"""
+WITH w AS (
+  SELECT device, window_start, max(avg_value) FILTER (WHERE variable = 'GEN_W') AS p,
+         max(avg_value) FILTER (WHERE variable = 'WIND_MS') AS v
+  FROM ({ROLLUP_BY_VARIABLE_SQL}) r GROUP BY device, window_start),
+s AS (SELECT device, p, floor(round(v, 6) * 2) / 2 AS wind_speed FROM w WHERE p IS NOT NULL AND v IS NOT NULL),
+f AS (SELECT wind_speed, avg(p) AS fleet_power FROM s GROUP BY wind_speed)
+SELECT device, s.wind_speed, count(*) AS n_windows, avg(p) AS avg_power, any_value(fleet_power) AS fleet_power
+FROM s JOIN f ON f.wind_speed = s.wind_speed GROUP BY device, s.wind_speed"""
+
 DEVICES_SQL = "SELECT DISTINCT device FROM readings WHERE device IS NOT NULL"
 
 PARSE_FAILURES_SQL = f"""

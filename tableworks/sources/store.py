@@ -18,6 +18,8 @@ executor can reach (for example the ``spark.checkpoint.dir`` of the cluster).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -86,20 +88,24 @@ class TableStore:
             raise RuntimeError(f"run {self._pending.run_key} is still open")
         self._pending = _Pending(run_key)
 
-    def commit(self) -> None:
-        """Publish everything the open run wrote, in one catalog write."""
+    def commit(self, covers: Iterable[str] = ()) -> None:
+        """Publish everything the open run wrote, in one catalog write.
+
+        ``covers`` names further runs whose work this one did; they count as committed.
+        """
         pending = self._require_run()
         seq = (self._catalog[-1][0] + 1) if self._catalog else 1
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        entries = pending.entries or [("_run", "marker")]
-        rows = [(seq, pending.run_key, table, kind, now) for table, kind in entries]
+        entries = [(pending.run_key, table, kind) for table, kind in pending.entries or [("_run", "marker")]]
+        entries += [(key, "_run", "marker") for key in covers if key != pending.run_key]
+        rows = [(seq, *entry, now) for entry in entries]
         (
             self.spark.createDataFrame(rows, CATALOG_SCHEMA)
             .coalesce(1)
             .write.mode("overwrite")
             .parquet(f"{self.root}/_catalog/run={pending.run_key}")
         )
-        self._catalog.extend((seq, pending.run_key, t, k) for t, k, *_ in entries)
+        self._catalog.extend((seq, *entry) for entry in entries)
         self._catalog.sort()
         self._pending = None
 
@@ -130,6 +136,33 @@ class TableStore:
         writer.parquet(f"{self.root}/{name}/data/run={pending.run_key}")
         pending.entries.append((name, "append"))
 
+    def publish(
+        self,
+        job: str,
+        versions: dict[str, DataFrame],
+        additions: dict[str, DataFrame] | None = None,
+        partition_by: str | None = None,
+    ) -> dict[str, DataFrame]:
+        """Write tables in a run of their own and commit it; returns readers of ``versions``.
+
+        ``versions`` replace tables whole and ``additions`` grow them. The tables must not
+        be read from each other: they are written as concurrent jobs.
+        """
+        self.begin(f"{job}-{len(self.committed_runs()) + 1}")
+        additions = additions or {}
+        try:
+            with ThreadPoolExecutor(max_workers=len(versions) + len(additions)) as pool:
+                replaced = {name: pool.submit(self.replace, name, df) for name, df in versions.items()}
+                added = [pool.submit(self.append, name, df, partition_by) for name, df in additions.items()]
+                for write in added:
+                    write.result()
+                tables = {name: write.result() for name, write in replaced.items()}
+            self.commit()
+        except BaseException:
+            self.abort()
+            raise
+        return tables
+
     # -- reads -----------------------------------------------------------------
 
     def _visible(self, name: str, kind: str) -> list[str]:

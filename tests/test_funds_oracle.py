@@ -6,6 +6,7 @@ from tableworks.plans import funds
 from tests.oracle import assert_same
 
 CASES = [
+    ("performance", funds.scheme_performance_report, funds.SCHEME_PERFORMANCE_SQL),
     ("lines", funds.report_lines_report, funds.REPORT_LINES_SQL),
     ("parse", funds.parsed_records_report, funds.PARSE_REPORT_SQL),
     ("clean", funds.clean_records_report, funds.CLEAN_RECORDS_SQL),

@@ -83,3 +83,23 @@ def test_stored_tables_of_a_lending_run(spark, sf0001, scratch):
     before = (ledger.count(), quarantine.count(), _rows(balances))
     assert lending_runs.run_day(spark, sf0001, store, days[0]) is False
     assert (ledger.count(), quarantine.count(), _rows(balances)) == before
+
+
+def test_fund_backfill_leaves_what_the_runs_leave(spark, sf0001, scratch):
+    reports = read_table(spark, sf0001, "nav_reports")
+    days = funds_runs.fetch_dates(reports)[:4]
+    by_run, at_once = (TableStore(spark, os.path.join(scratch, name)) for name in ("by_run", "at_once"))
+    funds_runs.run_all(spark, reports, by_run, days)
+    funds_runs.backfill(spark, reports, at_once, days[:3])
+    assert funds_runs.run_all(spark, reports, at_once, days) == days[3:]
+    for name, schema in ((funds_runs.CATEGORIES, funds.CATEGORY_SCHEMA), (funds_runs.SCHEMES, funds.SCHEME_SCHEMA)):
+        assert _rows(by_run.read(name, schema)) == _rows(at_once.read(name, schema))
+    assert _rows(by_run.read_appended(funds_runs.FACT, funds.FACT_SCHEMA)) == _rows(
+        at_once.read_appended(funds_runs.FACT, funds.FACT_SCHEMA)
+    )
+
+
+def test_reloading_the_same_reports_adds_nothing(spark, sf0001, scratch):
+    store = TableStore(spark, os.path.join(scratch, "reload"))
+    first = _rows(funds_runs.store_fact(spark, sf0001, store))
+    assert _rows(funds_runs.store_fact(spark, sf0001, store)) == first != []
