@@ -7,8 +7,8 @@ from tableworks.plans import movies, staff
 from tests.oracle import assert_same
 
 CASES = [
-    ("vintages", lending_reports.vintage_repayment_report, lending_reports.VINTAGE_REPAYMENT_SQL),
-    ("connected", lending_reports.connected_borrowers_report, lending_reports.CONNECTED_BORROWERS_SQL),
+    ("vintages", lr.vintage_repayment_report, lr.VINTAGE_REPAYMENT_SQL),
+    ("connected", lr.connected_borrowers_report, lr.CONNECTED_BORROWERS_SQL),
     ("column_rules", lr.check_column_rules_report, lr.CHECK_COLUMN_RULES_SQL),
     ("duplicate_keys", lr.duplicate_keys_report, lr.DUPLICATE_KEYS_SQL),
     ("orphans", lr.orphan_rows_report, lr.ORPHAN_ROWS_SQL),

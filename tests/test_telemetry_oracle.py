@@ -6,7 +6,7 @@ from tableworks.plans import telemetry as tm
 from tests.oracle import assert_same
 
 CASES = [
-    ("power_curve", telemetry.power_curve_report, telemetry.POWER_CURVE_SQL),
+    ("power_curve", tm.power_curve_report, tm.POWER_CURVE_SQL),
     ("with_nulls", tm.rollup_with_nulls_report, tm.ROLLUP_WITH_NULLS_SQL),
     ("without_nulls", tm.rollup_without_nulls_report, tm.ROLLUP_WITHOUT_NULLS_SQL),
     ("hourly", tm.rollup_hourly_report, tm.ROLLUP_HOURLY_SQL),
