@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableworks.llm import exact_dedup, packing, secret_scan, simhash, toxicity
+from tableworks.llm import bpe, exact_dedup, packing, secret_scan, simhash, toxicity
 from tableworks.llm.common import stored, table
 
 
@@ -39,7 +39,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The place of every remaining document in a training sequence."""
-    return packing.pack_texts(docs)
+    return packing.pack_texts(docs, bpe.rank_path())
 
 
 STAGES = [

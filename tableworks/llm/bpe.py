@@ -9,6 +9,7 @@ match is encoded alone.
 from __future__ import annotations
 
 import base64
+import functools
 import hashlib
 import os
 import struct
@@ -19,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,8 @@ TO_PIECE = {b: b + BYTE_OFFSET for b in range(256)}
 #: Parts of texts remembered by a task, and the longest one worth remembering (characters).
 CACHE_ENTRIES = 1_000_000
 CACHE_CHARS = 40
+#: Longest text counted by tiktoken, which fails on very long runs of white space.
+TIKTOKEN_CHARS = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -184,8 +188,21 @@ def decode_ids(encoded: DataFrame, rank_file: str, id_col: str = "doc_id", ids_c
 
 def token_counts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``n_tokens`` (bigint) for every row; a null text has none."""
-    encoded = encode_texts(docs, rank_file, id_col, text_col)
-    return encoded.select(id_col, (F.length("ids") / 4).cast("long").alias("n_tokens"))
+    ranks, parts = read_ranks(rank_file), codec_parts(rank_file)
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    out = pa.schema([("id", _arrow_type(rows)), ("n_tokens", pa.int64())])
+
+    def count(parts_in: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # tiktoken gives the same ids and is faster on words not seen before.
+        short = tiktoken.Encoding("counts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        codec = functools.cache(lambda: Codec(*parts))
+
+        def size(text: str) -> int:
+            return len(short.encode_ordinary(text)) if len(text) <= TIKTOKEN_CHARS else len(codec().encode(text)) // 4
+
+        return batches(((i, size(t)) for b in parts_in for i, t in _rows(b)), out)
+
+    return rows.mapInArrow(count, f"id {rows.schema['id'].dataType.simpleString()}, n_tokens bigint").withColumnRenamed("id", id_col)
 
 
 def round_trip_digests(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

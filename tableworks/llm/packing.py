@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableworks.llm.common import table
+from tableworks.llm import bpe
+from tableworks.llm.common import stored, table
 
 #: Permitted sequence lengths in tokens, and what a sequence costs besides them.
 CAPACITIES = (4_096, 8_192, 16_384, 32_768)
@@ -112,11 +113,13 @@ def pack_documents(
     return packed.union(empty).withColumnRenamed("id", id_col)
 
 
-def pack_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Pack texts for a model that reads UTF-8 bytes, so that a text's length is its bytes."""
-    return pack_documents(docs.select(id_col, F.octet_length(text_col).alias("n_tokens")), id_col, "n_tokens")
+def pack_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Pack texts by their numbers of byte-level BPE tokens under the vocabulary of ``rank_file``."""
+    # Packing reads the lengths several times; stored, every text is encoded once.
+    counts = stored(bpe.token_counts(docs, rank_file, id_col, text_col), "packing")
+    return pack_documents(counts, id_col, "n_tokens")
 
 
 def packing_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The training sequence and the place in it of every document's bytes."""
-    return pack_texts(table(spark, folder, "documents"))
+    """The training sequence and the place in it of every document's tokens."""
+    return pack_texts(table(spark, folder, "documents"), bpe.rank_path())

@@ -2,7 +2,7 @@
 
 import random
 
-from tableworks.llm import packing
+from tableworks.llm import bpe, packing
 
 
 def check(rows, lengths, capacities):
@@ -43,8 +43,17 @@ def test_cheapest_length_is_opened():
 
 
 def test_empty_table_repeated_rows_and_null_ids(spark):
-    schema = "doc_id long, text string"
-    assert packing.pack_texts(spark.createDataFrame([], schema)).count() == 0
-    rows = packing.pack_texts(spark.createDataFrame([(1, "é"), (1, "é"), (None, "abc"), (2, None)], schema)).collect()
-    assert sorted((str(r.doc_id), r.length, r.capacity) for r in rows) == [("1", 2, 4096), ("1", 2, 4096), ("2", 0, None), ("None", 3, 4096)]
+    schema, ranks = "doc_id long, text string", bpe.rank_path()
+    assert packing.pack_texts(spark.createDataFrame([], schema), ranks).count() == 0
+    rows = packing.pack_texts(spark.createDataFrame([(1, "é é"), (1, "é é"), (None, "ab cd ef"), (2, None)], schema), ranks).collect()
+    assert sorted((str(r.doc_id), r.length, r.capacity) for r in rows) == [("1", 2, 4096), ("1", 2, 4096), ("2", 0, None), ("None", 4, 4096)]
     assert len({r.offset for r in rows if r.length}) == 3
+
+
+def test_lengths_are_tokens(spark):
+    codec = bpe.Codec(*bpe.codec_parts(bpe.rank_path()))
+    texts = {1: "The house by the river. " * 2_000, 2: "Grüße aus Köln, été à Paris", 3: " " * 99_999 + "x", 4: " " * 1_500_000 + "x"}
+    rows = packing.pack_texts(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), bpe.rank_path()).collect()
+    check(rows, {i: len(codec.encode(t)) // 4 for i, t in texts.items()}, packing.CAPACITIES)
+    # 48,000 bytes, but few enough tokens for one sequence.
+    assert [r.piece for r in rows if r.doc_id == 1] == [0]

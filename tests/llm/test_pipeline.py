@@ -1,7 +1,7 @@
 """The stages keep the documents' columns and drop or change only what they should."""
 
 import corpus_pipeline
-from tableworks.llm import packing, secret_scan
+from tableworks.llm import bpe, packing, secret_scan
 from tableworks.llm.common import table
 
 
@@ -14,9 +14,11 @@ def test_stages_on_a_small_corpus(spark, sf0001):
         assert before * 0.5 < docs.count() <= before, name
     assert secret_scan.find_secrets(docs).where("spans != ''").count() == 0
     assert docs.where("n_chars != length(text)").count() == 0
-    packed = packing.pack_texts(docs)
-    assert packed.agg({"length": "sum"}).first()[0] == docs.selectExpr("sum(octet_length(text))").first()[0]
-    assert corpus_pipeline.run(spark, sf0001).count() == packed.count()
+    packed = packing.pack_texts(docs, bpe.rank_path())
+    tokens = bpe.encode_texts(docs, bpe.rank_path()).selectExpr("sum(length(ids) / 4)").first()[0]
+    assert packed.agg({"length": "sum"}).first()[0] == tokens
+    run = corpus_pipeline.run(spark, sf0001)
+    assert run.count() == packed.count() and run.agg({"length": "sum"}).first()[0] == tokens
 
 
 def test_stages_take_empty_tables(spark, sf0001):
