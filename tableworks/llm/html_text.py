@@ -25,8 +25,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tableworks.llm.common import batches, table
 
 #: Markup that never holds text for readers, then tags and comments. Quoted attributes may hold ">".
+#: An svg tag that ends in "/>" is closed by that and stands alone.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|textarea|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<svg\b(?:[^<>"']|"[^"<]*"|'[^'<]*')*+(?<=/)>"""
+    r"""|<(script|style|noscript|template|svg|iframe|object|textarea|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"<]*"|'[^'<]*'|["'])*+)>?|<[!?][^>]*>""",
     re.S | re.I,
 )

@@ -33,6 +33,11 @@ def test_unseen_layouts():
     assert np.mean([a == b for f, (_, w) in zip(found, pages, strict=True) for a, b in zip(f.tolist(), w, strict=True)]) > 0.99
 
 
+def test_text_after_a_self_closed_icon_stays():
+    page = """<p>One <svg class="i" aria-label="a > b"/>two.<p>Three.<svg viewBox='0 0 1 1'><path d="M0"/><text>no</text></svg><p>Four.<SVG />Five."""
+    assert [b.text for b in html_text.blocks(page)] == ["One two.", "Three.", "Four.Five."]
+
+
 def test_broken_markup_ends():
     for text in ("<" * 50_000, '<a b="' * 20_000, "<!--" * 20_000, "<p " + "x='" * 20_001, "</p>" * 9, "<div>" * 20_000 + "deep"):
         html_text.blocks(text)
