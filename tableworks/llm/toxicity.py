@@ -34,11 +34,11 @@ LEXICONS = {
     "de": "arschloch schlampe hurensohn wichser idiot dummkopf trottel drecksau missgeburt schwachkopf",
     "es": "gilipollas cabrón puta imbécil estúpido pendejo maricón basura idiota subnormal hijueputa",
 }
-#: Abusive phrases of several words.
+#: Abusive phrases of several words, as they read with a space for every apostrophe.
 PATTERNS = {
     "command": r"shut up|go to hell|kill yourself|drop dead|get lost",
     "hatred": r"\bi hate (?:you|them|those|these)\b|\byou people\b",
-    "threat": r"\b(?:i will|i'll|we will|we'll) (?:kill|hurt|destroy|find) you\b",
+    "threat": r"\b(?:i will|i ll|we will|we ll) (?:kill|hurt|destroy|find) you\b",
 }
 #: The most labelled documents that stems and weights are learned from.
 TRAINING_ROWS = 12_000

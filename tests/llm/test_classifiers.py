@@ -62,3 +62,12 @@ def test_pairs_explain_what_single_features_cannot():
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(float)
     fitted = quality.fit(x, y)
     assert ((fitted.score(x) > 0.5) == y).mean() > 0.95
+
+
+def test_short_forms_of_threats_count():
+    # Threats made up for the test.
+    voters = toxicity.Voters([])
+    threat = voters.names.index("threat")
+    for text in ("I'll kill you", "we’ll find you.", "I will hurt you"):
+        assert voters.counts(text)[threat] == 1, text
+    assert voters.counts("I'll call you")[threat] == 0
