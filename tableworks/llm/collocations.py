@@ -37,7 +37,7 @@ ID_BITS = 20
 TILE = 1_024
 DENSE_SHARE = 8
 #: Positions counted at once, and words a task holds.
-HELD_PLACES = 4_000_000
+HELD_PLACES = 1_000_000
 HELD_WORDS = 400_000
 
 #: Ends a piece of text; the byte is never part of UTF-8.
@@ -90,7 +90,7 @@ def number_texts(docs: DataFrame, numbers: dict[str, dict[bytes, int]], lang_col
             words.append(BREAK)
             held.append(np.fromiter(map(shared.value.get(lang, {}).get, words, repeat(-1)), np.int32, len(words)))
             size += len(words)
-            if size > HELD_PLACES // 8:
+            if size > HELD_PLACES // 4:
                 yield pa.record_batch({"ids": [np.concatenate(held).tobytes()]})
                 held, size = [], 0
         if held:
