@@ -39,9 +39,9 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Tags that end an open one of their own kind.
 SIBLINGS = {"li": {"li"}, "p": {"p"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 
-PATH_SIZE, WORD_SIZE, HIDDEN = 64, 16, 20
+PATH_SIZE, WORD_SIZE, HIDDEN = 160, 32, 20
 #: Pages and passes of the training, its steps and the pages of each.
-TRAINING_PAGES, PASSES, RATE, BATCH = 1_500, 12, 0.015, 50
+TRAINING_PAGES, PASSES, RATE, BATCH = 4_000, 8, 0.015, 50
 
 
 @dataclass
@@ -108,26 +108,27 @@ def _vector(token: str, size: int) -> np.ndarray:
 
 @functools.lru_cache(20_000)
 def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    """The tags, classes and ids a block lies in."""
+    """The tags a block lies in, and the classes and ids among them that training pages use for a purpose.
+
+    Any other name says nothing and leaves the vector as it is.
+    """
     out = np.zeros(PATH_SIZE, np.float32)
-    for token in set(path) - {"html", "body"}:
+    for token in set(path) & known_tokens():
         out += _vector(token, PATH_SIZE) * 2
     return out
 
 
-#: Words that menus, notices and forms are made of; others all look alike to the labeller.
-TELLING = {
-    w: f"kind {kind}"
-    for kind, words in enumerate(
-        [
-            "home menu about contact login search sitemap archive categories next previous accueil startseite inicio",
-            "cookie cookies privacy accept consent terms policy copyright reserved datenschutz confidentialité privacidad",
-            "advertisement sponsored promoted anzeige publicité publicidad subscribe newsletter sign register",
-            "comment comments reply replies commented kommentare commentaires comentarios share like related",
-        ]
-    )
-    for w in words.split()
-}
+#: A fixed pseudo-random direction for each value of a word's hash, and marks that separate words.
+WORD_VECTORS = (np.random.default_rng(2).standard_normal((1 << 14, WORD_SIZE)) / np.sqrt(WORD_SIZE)).astype(np.float32)
+MARKS = bytes(32 if chr(b) in ".,:;!?()[]\"'/|" else b for b in range(256))
+
+
+def _word_vector(text: str) -> np.ndarray:
+    """The mean direction of all words, drawn towards zero for few and bounded for repeated ones."""
+    words = text.lower().encode().translate(MARKS).split()
+    hashes = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
+    mean = WORD_VECTORS.take(hashes % len(WORD_VECTORS), axis=0).sum(0) * (4 / (len(words) + 2))
+    return mean / max(1.0, float(np.linalg.norm(mean)) / 2)
 
 
 def vectors(page: list[Block]) -> np.ndarray:
@@ -135,12 +136,8 @@ def vectors(page: list[Block]) -> np.ndarray:
     out = np.zeros((len(page), PATH_SIZE + WORD_SIZE + 4), np.float32)
     for row, b in zip(out, page, strict=True):
         row[:PATH_SIZE] = _path_vector(b.path)
-        words = b.text[:2_000].lower().split()[:60]
-        for w in words:
-            if kind := TELLING.get(w.strip(".,:;!?()")):
-                row[PATH_SIZE:-4] += _vector(kind, WORD_SIZE) * (3 / (len(words) + 3))
-        n = len(b.text)
-        row[-4:] = min(3.0, np.log1p(n) / 3), b.link_share, b.text[-1] in ".!?\"”»", 1
+        row[PATH_SIZE:-4] = _word_vector(b.text)
+        row[-4:] = min(3.0, np.log1p(len(b.text)) / 3), b.link_share, b.text[-1] in ".!?\"”»", 1
     return out
 
 
@@ -268,41 +265,60 @@ BOILERPLATE = {
     "form": (["form"], "search login newsletter subscribe signup"),
     "comments": (["section", "div", "ol"], "comments comment-list replies discussion reader-comments responses"),
 }
+#: Words that menus, notices, adverts and comments are made of, in the languages of the web's larger part.
+TELLING = (
+    "home menu about contact login search sitemap archive categories next previous accueil startseite inicio "
+    "cookie cookies privacy accept consent terms policy © © copyright reserved datenschutz confidentialité privacidad "
+    "advertisement sponsored promoted anzeige publicité publicidad subscribe newsletter sign register "
+    "comment comments reply replies commented kommentare commentaires comentarios share like related"
+).split()
+GENERIC = {"div", "section", "td", "p", "ul", "ol"}
 ARTICLES = (["article", "main", "div", "section", "article", "td"], "content post entry article article-body story post-content text main-content")
 
 
+@functools.cache
+def known_tokens() -> frozenset[str]:
+    """Tags and name parts that occur in the training pages' layouts."""
+    parts = [*BOILERPLATE.values(), ARTICLES, ("title h1 h2 h3 h4 h5 h6 p li ul ol table tr td th dl dt dd pre blockquote figure figcaption".split(), "")]
+    return frozenset(t for tags, names in parts for t in (*tags, *re.findall("[a-z]+", names)))
+
+
 def training_page(rng: random.Random) -> tuple[str, list[bool]]:
     """A made-up page in a random layout, and for each of its blocks whether it is article."""
     labels: list[bool] = []
-    telling = list(TELLING)
+    # Sites name their parts as they like: half of the names say nothing, in all parts of a page.
+    made_up = lambda: rng.choice(["", "", "c-", "u-"]) + "".join(rng.choices("abcdefghilmnoprstuvwxz", k=rng.randrange(2, 10)))
 
     def prose(least: int, most: int, words: float = 0.0) -> str:
         made = ["".join(rng.choices("aeinorst", k=rng.randrange(1, 9))) for _ in range(rng.randrange(least, most))]
-        return " ".join(rng.choice(telling) if rng.random() < words else w for w in made)
+        return " ".join(rng.choice(TELLING) if rng.random() < words else w for w in made)
 
     def block(tag: str, text: str, article: bool) -> str:
         labels.append(article)
         return f"<{tag}>{text}</{tag}>" if tag else text
 
-    def wrapped(tags: list[str], names: str, inner: str) -> str:
-        tag, name = rng.choice(tags), rng.choice(names.split())
-        how = rng.choice(["", f' class="{name}"', f' id="{name}"', f' class="x {name}"'])
-        if tag in ("div", "section", "td", "p", "ul", "ol") and not how:
+    def wrapped(tag: str, names: str, inner: str, plain: bool) -> str:
+        name = " ".join(made_up() for _ in range(rng.randrange(1, 4))) if plain else rng.choice(names.split())
+        how = rng.choice(["", f' class="{name}"', f' id="{name}"', f' class="{made_up()} {name}"'])
+        if tag in GENERIC and not how and not plain:
             how = f' class="{name}"'
         return f"<{tag}{how}>{inner}</{tag}>"
 
     def part(kind: str) -> str:
         tags, names = BOILERPLATE[kind]
+        tag, plain = rng.choice(tags), rng.random() < 0.5
+        # What neither tag nor name gives away, the words must.
+        telling = 0.4 if plain and tag in GENERIC else 0.05
         items = []
         single = kind == "advert" or (kind in ("footer", "notice") and rng.random() < 0.5)
         for _ in range(1 if single else rng.randrange(1, 7)):
             if kind in ("nav", "sidebar") and rng.random() < 0.8:
                 items.append(block(rng.choice(["li", "li", "div"]), f"<a href='/'>{prose(1, 5, 0.3)}</a>", False))
             elif single and rng.random() < 0.7:
-                items.append(block("", prose(3, 60, 0.05) + ".", False))
+                items.append(block("", prose(3, 60, telling) + rng.choice([".", ""]), False))
             else:
-                items.append(block(rng.choice(["p", "div", "h3", "li"]), prose(1, 40, 0.2), False))
-        return wrapped(tags, names, "".join(items))
+                items.append(block(rng.choice(["p", "div", "h3", "li"]), prose(1, 40, max(0.2, telling)), False))
+        return wrapped(tag, names, "".join(items), plain)
 
     out = [f"<title>{prose(2, 9)}</title></head><body>"]
     labels.append(False)
@@ -315,8 +331,10 @@ def training_page(rng: random.Random) -> tuple[str, list[bool]]:
             body.append(part(rng.choice(["advert", "form", "notice", "sidebar"])))
     if rng.random() < 0.2:
         body.append(part("comments"))
-    out.append(wrapped(*ARTICLES, "".join(body)))
+    out.append(wrapped(rng.choice(ARTICLES[0]), ARTICLES[1], "".join(body), rng.random() < 0.5))
     out += [part(k) for k in ("comments", "sidebar", "advert", "form", "nav", "footer", "notice") if rng.random() < 0.45]
+    for _ in range(rng.choice([0, 0, 1, 2])):  # around everything on the page
+        out[1:] = [f'<div class="{made_up()}">', *out[1:], "</div>"]
     return "<html><head>" + "".join(out) + "</body></html>", labels
 
 

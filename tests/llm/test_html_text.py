@@ -1,8 +1,11 @@
 """Articles come out whole and nothing else does."""
 
 import random
+import re
 
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 
 from tableworks.llm import html_text
 
@@ -33,6 +36,19 @@ def test_unseen_layouts():
     assert np.mean([a == b for f, (_, w) in zip(found, pages, strict=True) for a, b in zip(f.tolist(), w, strict=True)]) > 0.99
 
 
+@pytest.mark.parametrize(
+    "start", ["<div>", '<div class="c-wrap">', '<div class="rich">', '<div class="blog">', '<div class="field-items">', '<div id="qx7-body" class="u-pad">', "<section>"]
+)
+def test_articles_in_tags_with_names_never_seen(sf001, start):
+    """Articles stay whole and alone when their tag and class say nothing about them."""
+    pages = [p for p in pq.read_table(f"{sf001}/pages.parquet", columns=["html"])["html"].to_pylist() if p and "<article" in p]
+    inside = lambda b: "article" in b.path and not {"ad", "comments"} & set(b.path)
+    wanted = ["\n".join(b.text for b in html_text.blocks(p) if inside(b)) for p in pages]
+    changed = [re.sub("<article[^>]*>", start, p).replace("</article>", f"</{re.match('<([a-z]+)', start)[1]}>") for p in pages]
+    got = html_text.extract(changed, html_text.trained_labeller())
+    assert np.mean([a == b for a, b in zip(got, wanted, strict=True)]) >= 0.97
+
+
 def test_text_after_a_self_closed_icon_stays():
     page = """<p>One <svg class="i" aria-label="a > b"/>two.<p>Three.<svg viewBox='0 0 1 1'><path d="M0"/><text>no</text></svg><p>Four.<SVG />Five."""
     assert [b.text for b in html_text.blocks(page)] == ["One two.", "Three.", "Four.Five."]
