@@ -41,7 +41,7 @@ SIBLINGS = {"li": {"li"}, "p": {"p"}, "td": {"td", "th"}, "th": {"td", "th"}, "t
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 160, 32, 20
 #: Pages and passes of the training, its steps and the pages of each.
-TRAINING_PAGES, PASSES, RATE, BATCH = 4_000, 8, 0.015, 50
+TRAINING_PAGES, PASSES, RATE, BATCH = 4_000, 11, 0.015, 50
 
 
 @dataclass
