@@ -80,6 +80,16 @@ def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     return kept.unionByName(incoming.select(*target.columns))
 
 
+def same_partitions(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
+    """The rows of ``stored`` whose partition ``column`` has a value that ``incoming`` has too.
+
+    The distinct values (dates, say) are fetched first, so that only their folders are read: what
+    an append compares then grows with the new rows and not with the table.
+    """
+    values = [r[0] for r in incoming.select(column).distinct().collect()]
+    return stored.filter(F.col(column).isin(values))
+
+
 def insert_if_absent(
     target: DataFrame, incoming: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:

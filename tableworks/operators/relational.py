@@ -104,42 +104,26 @@ def ancestors(
 ) -> DataFrame:
     """Every (node, ancestor, depth) reached by following parent links one or more times.
 
-    Breadth-first expansion: each round joins the newest pairs with the edge list and
-    keeps only pairs not seen before, so ``depth`` is the smallest number of links and
-    cycles end when their pairs repeat. The loop runs once per level of the hierarchy
-    (not per row); each round is checkpointed to the shared folder so the plan does
-    not grow with the depth.
+    Each round doubles how far is looked: pairs exactly as far apart as was reached so far are
+    joined with all pairs known, so a hierarchy of a thousand levels takes ten rounds. ``depth`` is
+    the smallest number of links, and cycles end when they bring no new pair. Only a round's new
+    pairs are checkpointed to the shared folder.
     """
     ensure_checkpoint_dir(spark)
-    links = edges.select(
-        F.col(child_col).alias("node"), F.col(parent_col).alias("parent")
-    ).filter(F.col("parent").isNotNull()).distinct()
-    nodes = edges.select(F.col(child_col).alias("parent")).distinct()
+    links = edges.select(F.col(child_col).alias("node"), F.col(parent_col).alias("ancestor")).distinct()
+    nodes = edges.select(F.col(child_col).alias("ancestor")).distinct()
     # Only links to existing nodes can be followed.
-    links = links.join(nodes, "parent", "left_semi").checkpoint()
-    frontier = links.select(
-        "node", F.col("parent").alias("ancestor"), F.lit(1).alias("depth")
-    ).checkpoint()
-    seen = frontier
-    depth = 1
+    known = links.join(nodes, "ancestor", "left_semi").select("node", "ancestor", F.lit(1).alias("depth")).checkpoint()
+    reached = 1
     while True:
-        step = (
-            frontier.alias("f")
-            .join(links.alias("l"), F.col("f.ancestor") == F.col("l.node"))
-            .select(
-                F.col("f.node").alias("node"),
-                F.col("l.parent").alias("ancestor"),
-                (F.col("f.depth") + 1).alias("depth"),
-            )
-            .distinct()
-        )
-        fresh = step.join(seen.select("node", "ancestor"), ["node", "ancestor"], "left_anti").checkpoint()
+        far = known.filter(F.col("depth") == reached).select("node", F.col("ancestor").alias("_middle"))
+        further = known.select(F.col("node").alias("_middle"), "ancestor", (F.col("depth") + reached).alias("depth"))
+        found = far.join(further, "_middle").groupBy("node", "ancestor").agg(F.min("depth").alias("depth"))
+        fresh = found.join(known.select("node", "ancestor"), ["node", "ancestor"], "left_anti").checkpoint()
         if fresh.isEmpty():
-            break
-        seen = seen.unionByName(fresh).checkpoint()
-        frontier = fresh
-        depth += 1
-    return seen
+            return known
+        known = known.unionByName(fresh)
+        reached *= 2
 
 
 def series(spark: SparkSession, start: int, stop: int, col: str = "nums") -> DataFrame:

@@ -21,7 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableworks.operators.merge import assign_ids
+from tableworks.operators.merge import assign_ids, same_partitions
 from tableworks.plans import funds
 from tableworks.session import as_date, new_run_dir, use_utc
 from tableworks.sources.files import read_table
@@ -58,7 +58,7 @@ def run_fetch_day(spark: SparkSession, reports: DataFrame, store: TableStore, da
     store.begin(key)
     try:
         records = funds.records_from_reports(reports_fetched_on(reports, day))
-        stage = store.read_appended(STAGE, funds.STAGE_SCHEMA)
+        stage = same_partitions(store.read_appended(STAGE, funds.STAGE_SCHEMA), records, "record_date")
         # The quarantine and the stage are independent writes: run them concurrently.
         with ThreadPoolExecutor(max_workers=2) as pool:
             writes = [
@@ -78,7 +78,7 @@ def run_fetch_day(spark: SparkSession, reports: DataFrame, store: TableStore, da
         schemes = store.replace(
             SCHEMES, schemes.unionByName(funds.new_schemes(schemes, added, categories))
         )
-        fact = store.read_appended(FACT, funds.FACT_SCHEMA)
+        fact = same_partitions(store.read_appended(FACT, funds.FACT_SCHEMA), added, "record_date")
         store.append(FACT, funds.fact_rows(fact, added, categories, schemes), partition_by="record_date")
         store.commit()
     except BaseException:
