@@ -1,29 +1,39 @@
 """Streaming loads of daily drops: the transaction ledger and the borrower table.
 
-Drops land as files in a folder; each micro-batch is applied to a ``TableStore`` in
-``foreachBatch``. The business dates of a batch are applied in ascending order with
-the same rules as the batch jobs, and committed under the stream's id and the batch's number, so a batch that
-is replayed after a restart (Structured Streaming re-runs the last uncommitted batch
-with the same files) finds itself committed and writes nothing twice. A drop should
-land as one file so that it is checked as a whole.
+Drops land as files in a folder, one or several for a business date; each micro-batch is applied
+to a ``TableStore`` in ``foreachBatch``. A drop is judged as a whole, as in the batch jobs: every
+batch first stores the rows that arrived, and when its dates (or later ones) had rows before, those
+dates are decided again from all of them. So neither the split of a drop over files and batches nor
+a late date changes the result, while drops that come whole and in order cost only themselves.
+
+A batch is committed under the stream's id and its number, so one that is replayed after a restart
+(Structured Streaming re-runs the last uncommitted batch with the same files) writes nothing twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tableworks.operators.merge import earliest_per_key, latest_per_key, upsert
 from tableworks.operators.relational import new_rows
 from tableworks.plans import lending
 from tableworks.plans.lending_model import BORROWERS, LEDGER_COLUMNS, LOAN_TXNS, USERS_COLUMNS, Entity
-from tableworks.plans.lending_runs import LEDGER, QUARANTINE, STORED_SCHEMAS
+from tableworks.plans.lending_runs import QUARANTINE, STORED_SCHEMAS
 from tableworks.session import stream_id, use_utc
 from tableworks.sources.store import TableStore
 
+LEDGER = "streamed_ledger"
+DECISIONS = "streamed_ledger_decisions"
+STEP = T.StructField("step", T.LongType())
+DECISION_SCHEMA = T.StructType([STEP, T.StructField("first_date", T.DateType())])
+REJECTED_KEY = ["entity", "business_date", "row_key", "row"]
+
 
 def drop_stream(spark: SparkSession, landing: str, entity: Entity, files_per_batch: int = 1) -> DataFrame:
     """The landing folder as a stream under the entity's declared schema, oldest files
@@ -36,22 +46,33 @@ def drop_stream(spark: SparkSession, landing: str, entity: Entity, files_per_bat
     )
 
 
-def apply_ledger_batch(store: TableStore, batch: DataFrame, stream: str, batch_id: int) -> None:
-    """Append the batch's new valid transactions.
+def _apply_once(
+    store: TableStore,
+    batch: DataFrame,
+    entity: Entity,
+    stream: str,
+    batch_id: int,
+    decide: Callable[[DataFrame, dt.date, bool], DataFrame],
+) -> None:
+    """Store the batch's rows, let ``decide`` update the tables, and commit both together.
 
-    Drops are checked per business date (a date holding different rows for one id is
-    quarantined) and, within the batch, the earliest accepted date of each id wins:
-    the same result as applying the batch's dates one by one, in one pass.
+    ``decide`` gets every row that arrived so far, the batch's earliest business date, and whether
+    that date or a later one had rows before. It returns the rows it sets aside.
     """
-    key = f"{LOAN_TXNS.name}-{stream}-{batch_id:08d}"
-    if store.is_committed(key):
+    key = f"{entity.name}-{stream}-{batch_id:08d}"
+    rows = batch.select(*entity.schema.fieldNames())
+    first_date = None if store.is_committed(key) else rows.agg(F.min("business_date")).first()[0]
+    if first_date is None:
         return
+    arrivals = f"{entity.name}_arrived"
+    before = store.read_appended(arrivals, entity.schema)
+    again = not before.filter(F.col("business_date") >= first_date).isEmpty()
     store.begin(key)
     try:
-        accepted, rejected = lending.accepted_rows(batch.select(*LOAN_TXNS.schema.fieldNames()), LOAN_TXNS)
-        first = earliest_per_key(accepted, LOAN_TXNS.keys).select(*LEDGER_COLUMNS)
-        ledger = store.read_appended(LEDGER, LOAN_TXNS.schema)
-        store.append(LEDGER, new_rows(first, ledger, ["transaction_id"]))
+        store.append(arrivals, rows)
+        rejected = decide(store.read_appended(arrivals, entity.schema), first_date, again)
+        if again:
+            rejected = new_rows(rejected, store.read_appended(QUARANTINE, rejected.schema), REJECTED_KEY)
         store.append(QUARANTINE, rejected)
         store.commit()
     except BaseException:
@@ -59,32 +80,52 @@ def apply_ledger_batch(store: TableStore, batch: DataFrame, stream: str, batch_i
         raise
 
 
+def apply_ledger_batch(store: TableStore, batch: DataFrame, stream: str, batch_id: int) -> None:
+    """Append the batch's new valid transactions; the earliest accepted date of each id wins.
+
+    Dates from the batch's earliest on are decided from all their rows. Ledger rows are never
+    rewritten: each names the step that added it, and those of dates that a later step decided
+    again no longer count (see :func:`stored_ledger`).
+    """
+    step = len(store.committed_runs())
+
+    def decide(arrived: DataFrame, first_date: dt.date, again: bool) -> DataFrame:
+        earlier = stored_ledger(store).filter(F.col("business_date") < first_date)
+        accepted, rejected = lending.accepted_rows(arrived.filter(F.col("business_date") >= first_date), LOAN_TXNS)
+        ledger = earliest_per_key(accepted, LOAN_TXNS.keys).select(*LEDGER_COLUMNS)
+        store.append(LEDGER, new_rows(ledger, earlier, LOAN_TXNS.keys).withColumn("step", F.lit(step).cast("long")))
+        store.append(DECISIONS, store.spark.createDataFrame([(step, first_date)], DECISION_SCHEMA))
+        return lending.without_known(rejected, ledger.unionByName(earlier))
+
+    _apply_once(store, batch, LOAN_TXNS, stream, batch_id, decide)
+
+
 def apply_borrower_batch(
     store: TableStore, batch: DataFrame, stream: str, batch_id: int, run_ts: dt.datetime
 ) -> None:
-    """Upsert the batch's accepted borrower rows into the stored table (the latest
-    accepted date of each user wins, as when dates are applied one by one)."""
-    key = f"{BORROWERS.name}-{stream}-{batch_id:08d}"
-    if store.is_committed(key):
-        return
-    store.begin(key)
-    try:
-        accepted, rejected = lending.accepted_rows(batch.select(*BORROWERS.schema.fieldNames()), BORROWERS)
-        latest = latest_per_key(accepted, BORROWERS.keys)
+    """Upsert the batch's accepted borrower rows into the stored table; the latest accepted date
+    of each user wins. Users of a date that is decided again are derived from all their rows."""
+
+    def decide(arrived: DataFrame, first_date: dt.date, again: bool) -> DataFrame:
         stored = store.read(BORROWERS.name, STORED_SCHEMAS[BORROWERS.name])
-        store.replace(BORROWERS.name, upsert(stored, lending.prepare_users(latest, run_ts), BORROWERS.keys))
-        store.append(QUARANTINE, rejected)
-        store.commit()
-    except BaseException:
-        store.abort()
-        raise
+        rows = batch.select(*BORROWERS.schema.fieldNames())
+        if again:
+            users = rows.select("user_id").distinct()
+            rows = arrived.join(users, "user_id", "left_semi")
+            undone = stored.filter(F.col("business_date") >= first_date).join(users, "user_id", "left_semi")
+            stored = stored.join(undone.select("user_id"), "user_id", "left_anti")
+        accepted, rejected = lending.accepted_rows(rows, BORROWERS)
+        latest = lending.prepare_users(latest_per_key(accepted, BORROWERS.keys), run_ts)
+        store.replace(BORROWERS.name, upsert(stored, latest, BORROWERS.keys))
+        return rejected
+
+    _apply_once(store, batch, BORROWERS, stream, batch_id, decide)
 
 
 def start_ledger_stream(
     spark: SparkSession, landing: str, store: TableStore, checkpoint: str, files_per_batch: int = 1
 ) -> StreamingQuery:
-    """Maintain the ledger from transaction drops landing in ``landing`` (each file one
-    drop, files in business-date order)."""
+    """Maintain the ledger from transaction drops landing in ``landing``."""
     use_utc(spark)
     return (
         drop_stream(spark, landing, LOAN_TXNS, files_per_batch)
@@ -98,7 +139,7 @@ def start_borrower_stream(
     spark: SparkSession, landing: str, store: TableStore, checkpoint: str, run_ts: dt.datetime
 ) -> StreamingQuery:
     """Keep the borrower table current from borrower drops landing in ``landing``; one
-    drop (file) per micro-batch, so no batch mixes two business dates."""
+    file per micro-batch, so no batch mixes two business dates."""
     use_utc(spark)
     return (
         drop_stream(spark, landing, BORROWERS)
@@ -109,7 +150,12 @@ def start_borrower_stream(
 
 
 def stored_ledger(store: TableStore) -> DataFrame:
-    return store.read_appended(LEDGER, LOAN_TXNS.schema).select(*LEDGER_COLUMNS)
+    """The ledger as it stands: each row added by the last step that decided its business date."""
+    later = Window.orderBy("step").rowsBetween(1, Window.unboundedFollowing)  # one row a batch
+    redone = store.read_appended(DECISIONS, DECISION_SCHEMA).select("step", F.min("first_date").over(later).alias("_redone"))
+    rows = store.read_appended(LEDGER, T.StructType([*LOAN_TXNS.schema.fields, STEP]))
+    standing = F.col("_redone").isNull() | (F.col("business_date") < F.col("_redone"))
+    return rows.join(redone, "step").filter(standing).select(*LEDGER_COLUMNS)
 
 
 def stored_borrowers(store: TableStore) -> DataFrame:

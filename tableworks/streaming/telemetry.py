@@ -1,25 +1,26 @@
 """Continuous ten-minute turbine statistics, closing each window in arrival time.
 
 A reading counts for its window [start, end) only if it arrives (``received_at``) at
-most one hour after the window's end, its ``close_at``. That rule depends only on
-the row, so the result does not depend on how arrivals are cut into micro-batches.
-
-Plan: ``close_at`` is derived from the event time and carries the watermark. Every
-counted row arrives no later than its ``close_at``, and ``close_at`` is at most the
-window length plus the grace period after the row's own event time, which comes
-before its arrival. With the watermark held that far behind the largest ``close_at``
-seen, a window is emitted (append mode, exactly once through the file sink's log)
-only after arrival time has passed its close, and its state is then dropped. Repeats
-are removed by a streaming de-duplication whose key includes ``close_at``, so its
-state is dropped with the window's.
+most one hour after the window's end. That rule depends only on the row, so the result
+does not depend on how arrivals are cut into micro-batches.
+
+The watermark follows the arrival time, never a device's own clock. Each device and window
+keeps its distinct readings as state with a timer at the window's close; when arrivals pass
+it, the window is emitted once and its state dropped. A clock that runs ahead or behind
+moves only its own device's readings.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tableworks.functions.expressions import last_non_null, parse_number
 from tableworks.session import use_utc
@@ -39,43 +40,31 @@ OUTPUT_COLUMNS = (
 )
 
 
-def counted_readings(readings: DataFrame, window: str = "10 minutes", grace: str = "1 hour") -> DataFrame:
-    """Readings with their window and close time, keeping the on-time ones only."""
-    arrival_end = F.window(F.coalesce("received_at", "timestamp"), window)["end"]
-    with_window = readings.withColumn("_w", F.window("timestamp", window)).withColumn("_a", arrival_end).select(
-        "*",
+#: Distinct readings of an open window: event times (in microseconds), names, raw texts and numbers.
+STATE = "at array<bigint>, variable array<string>, value array<string>, number array<double>"
+CLOSED = (
+    "device string, end_us bigint, avg_value double, min_value double, max_value double, "
+    "stddev_value double, last_value double, n_values bigint"
+)
+
+
+def windowed_readings(readings: DataFrame, window: str = "10 minutes", grace: str = "1 hour") -> DataFrame:
+    """Readings that have a time and a device, with their window and its closing time."""
+    known = readings.filter(F.col("timestamp").isNotNull() & F.col("device").isNotNull())
+    return known.withColumn("_w", F.window("timestamp", window)).select(
+        *READING_SCHEMA.fieldNames(),
         F.col("_w.start").alias("window_start"),
         F.col("_w.end").alias("window_end"),
-        # Watermarks need TIMESTAMP; the session is UTC, so the cast is exact.
-        (F.least("_w.end", "_a") + F.expr(f"INTERVAL {grace}")).cast("timestamp").alias("close_at"),
-    ).drop("_w", "_a")
-    return with_window
-
+        (F.col("_w.end") + F.expr(f"INTERVAL {grace}")).alias("close_at"),
+    )
 
-def rollup_closed_windows(
-    readings: DataFrame,
-    window: str = "10 minutes",
-    grace: str = "1 hour",
-) -> DataFrame:
-    """The streaming aggregation (also valid on a batch DataFrame, where every window
-    is complete).
 
-    Windows close as readings arrive: on-time readings close at most a window and its grace
-    after their arrival, so that is how far the watermark stays behind. A reading stamped
-    later than it arrived closes with the window of its arrival, so that a clock that runs
-    ahead cannot close other devices' windows; its own window may then come in parts.
-    """
-    timed = counted_readings(readings, window, grace)
-    if readings.isStreaming:
-        timed = timed.withWatermark("close_at", f"{window} {grace} 1 minute")
-    on_time = timed.filter(
-        F.col("timestamp").isNotNull()
-        & F.col("device").isNotNull()
-        & (F.col("received_at").cast("timestamp") <= F.col("close_at"))
-    )
-    unique = on_time.dropDuplicates(["timestamp", "variable", "value", "device", "close_at"])
+def rollup_closed_windows(readings: DataFrame, window: str = "10 minutes", grace: str = "1 hour") -> DataFrame:
+    """Statistics of every window over readings at rest, where each window is complete."""
+    on_time = windowed_readings(readings, window, grace).filter(F.col("received_at") <= F.col("close_at"))
+    unique = on_time.dropDuplicates(["timestamp", "variable", "value", "device"])
     parsed = unique.withColumn("_v", parse_number(F.col("value")))
-    stats = parsed.groupBy("device", "window_start", "window_end", "close_at").agg(
+    return parsed.groupBy("device", "window_start", "window_end").agg(
         F.avg("_v").alias("avg_value"),
         F.min("_v").alias("min_value"),
         F.max("_v").alias("max_value"),
@@ -83,7 +72,64 @@ def rollup_closed_windows(
         last_non_null(F.col("_v"), F.col("timestamp")).alias("last_value"),
         F.count("_v").alias("n_values"),
     )
-    return stats.select(*OUTPUT_COLUMNS)
+
+
+def _statistics(at: list[int], numbers: list[float | None]) -> tuple:
+    """Mean, minimum, maximum, sample deviation, last value and count of the parsed numbers."""
+    parsed = [(t, v) for t, v in zip(at, numbers) if v is not None]
+    values = [v for _, v in parsed]
+    n = len(values)
+    if not n:
+        return None, None, None, None, None, 0
+    mean = math.fsum(values) / n
+    deviation = math.sqrt(math.fsum((v - mean) ** 2 for v in values) / (n - 1)) if n > 1 else None
+    return mean, min(values), max(values), deviation, max(parsed)[1], n
+
+
+def _keep_until_closed(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add a window's new readings to its state; emit its statistics when its timer fires."""
+    device, end_us, close_ms = key
+    if state.hasTimedOut:
+        at, _, _, numbers = state.get
+        state.remove()
+        row = (device, end_us, *_statistics(at, numbers))
+        columns = [c.split()[0] for c in CLOSED.split(", ")]
+        yield pd.DataFrame([row], columns=columns).astype({c: "float64" for c in columns[2:-1]})
+        return
+    kept = dict.fromkeys(zip(*state.get)) if state.exists else {}
+    for rows in batches:
+        numbers = (None if math.isnan(v) else v for v in rows["number"].astype("float64"))
+        kept.update(dict.fromkeys(zip(rows["at"].tolist(), rows["variable"], rows["value"], numbers)))
+    state.update(tuple(list(column) for column in zip(*kept)))
+    state.setTimeoutTimestamp(int(close_ms))
+
+
+def stream_closed_windows(
+    readings: DataFrame, window: str = "10 minutes", grace: str = "1 hour", disorder: str = "1 minute"
+) -> DataFrame:
+    """Statistics of each window of a stream, emitted once, when arrivals have passed its close.
+
+    ``disorder`` is how far ``received_at`` may step back from one micro-batch to the next.
+    """
+    timed = readings.withColumn("received_at", F.col("received_at").cast("timestamp")).withWatermark("received_at", disorder)
+    on_time = windowed_readings(timed, window, grace).filter(F.col("received_at") <= F.col("close_at").cast("timestamp"))
+    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    closed = (
+        on_time.select(
+            "device",
+            micros("window_end").alias("end_us"),
+            F.floor(micros("close_at") / 1000).alias("close_ms"),
+            micros("timestamp").alias("at"),
+            "variable",
+            "value",
+            parse_number(F.col("value")).alias("number"),
+            "received_at",
+        )
+        .groupBy("device", "end_us", "close_ms")
+        .applyInPandasWithState(_keep_until_closed, CLOSED, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    )
+    end = F.timestamp_micros("end_us").cast("timestamp_ntz")
+    return closed.withColumn("window_end", end).withColumn("window_start", end - F.expr(f"INTERVAL {window}")).select(*OUTPUT_COLUMNS)
 
 
 def start_rollup_stream(
@@ -103,7 +149,7 @@ def start_rollup_stream(
         .parquet(landing)
     )
     return (
-        rollup_closed_windows(stream)
+        stream_closed_windows(stream)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", out_dir)
@@ -120,15 +166,10 @@ def read_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
 def late_readings(readings: DataFrame, window: str = "10 minutes", grace: str = "1 hour") -> DataFrame:
     """Readings the rollup drops as late (arriving after their window's close time),
     counted per device and event day, repeats included."""
-    timed = counted_readings(readings, window, grace)
-    late = timed.filter(
-        F.col("timestamp").isNotNull()
-        & F.col("device").isNotNull()
-        & (F.col("received_at").cast("timestamp") > F.col("close_at"))
-    )
+    late = windowed_readings(readings, window, grace).filter(F.col("received_at") > F.col("close_at"))
     return late.groupBy("device", F.to_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.max(F.col("received_at").cast("timestamp") - F.col("close_at")).alias("_worst"),
+        F.max(F.col("received_at") - F.col("close_at")).alias("_worst"),
     ).select("device", "day", "n_rows", (F.col("_worst").cast("long") / 60).cast("long").alias("max_minutes_late"))
 
 
