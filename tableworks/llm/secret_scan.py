@@ -2,8 +2,9 @@
 
 Patterns find the spans of assigned passwords, access keys, long hexadecimal strings and tokens
 with a vendor's prefix. The digest of each secret is then counted over the whole corpus by
-distinct repositories and owners: a value that many owners publish is a copied example, one
-that stays with few owners looks live. Only digests leave the texts.
+distinct repositories and owners: a value that many owners publish, or several owners in many
+repositories, is a copied example; one that stays with an owner looks live, in however many of
+their repositories. Only digests leave the texts.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ VENDOR_KIND = (
 KINDS = [*BASE_KINDS, VENDOR_KIND]
 #: A value that at least so many owners hold is a copied example.
 COPIED_OWNERS = 5
+#: So is one that more than one owner holds, in at least so many repositories together.
+COPIED_REPOS = 20
 
 LIVE_MASK, EXAMPLE_MASK = "[SECRET]", "[EXAMPLE-KEY]"
 
@@ -88,7 +91,8 @@ def owner_counts(found: DataFrame) -> DataFrame:
 
 def _judged(found: DataFrame, key: str) -> DataFrame:
     """``key`` and ``copied``, the digests in its spans that are copied examples."""
-    examples = owner_counts(found).where(F.col("owners") >= COPIED_OWNERS)
+    spread = (F.col("owners") > 1) & (F.col("repos") >= COPIED_REPOS)
+    examples = owner_counts(found).where((F.col("owners") >= COPIED_OWNERS) | spread)
     # The second key makes both sides shuffle for the join, which lets Spark split a hot secret.
     tail = F.substring("digest", 33, 32).alias("tail")
     each = found.select(key, F.explode("spans.digest").alias("digest")).distinct()
