@@ -32,6 +32,8 @@ PIVOTS = np.random.default_rng(1).integers(0, 1 << 63, 16, dtype=np.uint64) * np
 #: Rows of whole buckets that a task compares at once, and links it holds before merging them.
 CHUNK_ROWS = 500_000
 HELD_LINKS = 2_000_000
+#: A bucket of more fingerprints is compared in blocks of about so many, spread over tasks.
+BLOCK_ROWS = 20_000
 
 
 def fingerprint(text: str, words: int = SHINGLE_WORDS) -> int:
@@ -146,7 +148,22 @@ def _append(keys: np.ndarray, fps: np.ndarray, more: list[pa.RecordBatch]) -> tu
     )
 
 
-def link_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def split_large_buckets(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``rows`` (``fp``, ``key``) with each bucket of more than ``block_rows`` dealt into blocks.
+
+    Any two blocks of a bucket meet under a key of their own, so all its pairs are still compared,
+    but in many tasks. Should two of the new keys be equal, only more pairs are compared.
+    """
+    sizes = rows.groupBy("key").count().where(F.col("count") > block_rows)
+    blocks = F.ceil(F.col("count") / block_rows)
+    own = F.pmod(F.xxhash64("fp"), blocks)
+    others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: other != own)
+    pairs = F.transform(others, lambda other: F.xxhash64("key", F.least(own, other), F.greatest(own, other)))
+    keys = F.when(F.col("count").isNull(), F.array("key")).otherwise(pairs)
+    return rows.join(sizes, "key", "left").select("fp", F.explode(keys).alias("key"))
+
+
+def link_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Links between the distinct fingerprints ``fp`` that connect all within ``max_bits`` of each other."""
     cuts = segments(max_bits)
     keys = []
@@ -156,7 +173,8 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
         keys.append(F.lit(n << 40) + low * (1 << wide_j) + high)
     rows = distinct.select("fp", F.explode(F.array(*keys)).alias("key"))
     return (
-        rows.repartition("key")
+        split_large_buckets(rows, block_rows)
+        .repartition("key")
         .sortWithinPartitions("key")
         .mapInArrow(partial(_link_buckets, max_bits=max_bits), "a bigint, b bigint")
         .distinct()

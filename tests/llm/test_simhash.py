@@ -70,6 +70,23 @@ def test_buckets_report_every_group_of_a_dense_cluster():
     assert all((got[i] == got[j]) == (want[i] == want[j]) for i in range(0, len(fps), 7) for j in range(len(fps)))
 
 
+def test_large_buckets_are_shared_out_without_losing_links(spark):
+    # Fingerprints made up to share their upper 44 bits, so that six of the segment pairs hold them all.
+    low = np.random.default_rng(9).choice(1 << 20, 3000, replace=False)
+    fps = [(0x123456789AB << 20) + int(x) for x in low]
+    rows = spark.createDataFrame([(f,) for f in fps], "fp long")
+    one_bucket = rows.selectExpr("fp", "7L AS key")
+    sizes = [r["count"] for r in simhash.split_large_buckets(one_bucket, 500).groupBy("key").count().collect()]
+    assert len(sizes) == 6 * 5 // 2 and max(sizes) < 1300
+    assert simhash.split_large_buckets(one_bucket, 3000).groupBy("key").count().count() == 1
+    want = plain_components(range(len(fps)), fps)
+    groups = {r.node: r.root for r in simhash.connected(simhash.link_fingerprints(rows, block_rows=500)).collect()}
+    found = {}
+    for i, f in enumerate(fps):
+        found.setdefault(groups.get(f, f), set()).add(want[i])
+    assert all(len(g) == 1 for g in found.values()) and len(found) == len(set(want.values()))
+
+
 def test_long_chain_and_empty_table(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     roots = {r.node: r.root for r in simhash.connected(links).collect()}
