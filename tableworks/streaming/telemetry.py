@@ -4,26 +4,22 @@ A reading counts for its window [start, end) only if it arrives (``received_at``
 most one hour after the window's end. That rule depends only on the row, so the result
 does not depend on how arrivals are cut into micro-batches.
 
-The watermark follows the arrival time, never a device's own clock. Each device and window
-keeps its distinct readings as state with a timer at the window's close; when arrivals pass
-it, the window is emitted once and its state dropped. A clock that runs ahead or behind
-moves only its own device's readings.
+Arrival time decides when a window closes, never a device's own clock. Each micro-batch joins
+its on-time readings to those of windows still open. Windows whose close the arrivals have passed
+are computed together and stored once; the readings of the others wait for the next batch. A clock
+that runs ahead or behind moves only its own device's readings.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tableworks.functions.expressions import last_non_null, parse_number
-from tableworks.session import use_utc
+from tableworks.session import stream_id, use_utc
+from tableworks.sources.store import TableStore
 
 READING_SCHEMA = T.StructType(
     [
@@ -39,13 +35,18 @@ OUTPUT_COLUMNS = (
     "stddev_value", "last_value", "n_values",
 )
 
-
-#: Distinct readings of an open window: event times (in microseconds), names, raw texts and numbers.
-STATE = "at array<bigint>, variable array<string>, value array<string>, number array<double>"
-CLOSED = (
-    "device string, end_us bigint, avg_value double, min_value double, max_value double, "
-    "stddev_value double, last_value double, n_values bigint"
+OUTPUT_SCHEMA = T.StructType(
+    [
+        T.StructField("device", T.StringType()),
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("window_end", T.TimestampNTZType()),
+        *(T.StructField(name, T.DoubleType()) for name in OUTPUT_COLUMNS[3:-1]),
+        T.StructField("n_values", T.LongType()),
+    ]
 )
+#: Tables of the stream: closed windows, readings of open ones, and how far arrivals have come.
+WINDOWS, OPEN, PASSED = "windows", "open_readings", "passed"
+PASSED_SCHEMA = T.StructType([T.StructField("passed", T.TimestampNTZType())])
 
 
 def windowed_readings(readings: DataFrame, window: str = "10 minutes", grace: str = "1 hour") -> DataFrame:
@@ -62,7 +63,7 @@ def windowed_readings(readings: DataFrame, window: str = "10 minutes", grace: st
 def rollup_closed_windows(readings: DataFrame, window: str = "10 minutes", grace: str = "1 hour") -> DataFrame:
     """Statistics of every window over readings at rest, where each window is complete."""
     on_time = windowed_readings(readings, window, grace).filter(F.col("received_at") <= F.col("close_at"))
-    unique = on_time.dropDuplicates(["timestamp", "variable", "value", "device"])
+    unique = on_time.select("timestamp", "variable", "value", "device", "window_start", "window_end").distinct()
     parsed = unique.withColumn("_v", parse_number(F.col("value")))
     return parsed.groupBy("device", "window_start", "window_end").agg(
         F.avg("_v").alias("avg_value"),
@@ -74,62 +75,47 @@ def rollup_closed_windows(readings: DataFrame, window: str = "10 minutes", grace
     )
 
 
-def _statistics(at: list[int], numbers: list[float | None]) -> tuple:
-    """Mean, minimum, maximum, sample deviation, last value and count of the parsed numbers."""
-    parsed = [(t, v) for t, v in zip(at, numbers) if v is not None]
-    values = [v for _, v in parsed]
-    n = len(values)
-    if not n:
-        return None, None, None, None, None, 0
-    mean = math.fsum(values) / n
-    deviation = math.sqrt(math.fsum((v - mean) ** 2 for v in values) / (n - 1)) if n > 1 else None
-    return mean, min(values), max(values), deviation, max(parsed)[1], n
-
-
-def _keep_until_closed(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a window's new readings to its state; emit its statistics when its timer fires."""
-    device, end_us, close_ms = key
-    if state.hasTimedOut:
-        at, _, _, numbers = state.get
-        state.remove()
-        row = (device, end_us, *_statistics(at, numbers))
-        columns = [c.split()[0] for c in CLOSED.split(", ")]
-        yield pd.DataFrame([row], columns=columns).astype({c: "float64" for c in columns[2:-1]})
-        return
-    kept = dict.fromkeys(zip(*state.get)) if state.exists else {}
-    for rows in batches:
-        numbers = (None if math.isnan(v) else v for v in rows["number"].astype("float64"))
-        kept.update(dict.fromkeys(zip(rows["at"].tolist(), rows["variable"], rows["value"], numbers)))
-    state.update(tuple(list(column) for column in zip(*kept)))
-    state.setTimeoutTimestamp(int(close_ms))
-
-
-def stream_closed_windows(
-    readings: DataFrame, window: str = "10 minutes", grace: str = "1 hour", disorder: str = "1 minute"
-) -> DataFrame:
-    """Statistics of each window of a stream, emitted once, when arrivals have passed its close.
-
-    ``disorder`` is how far ``received_at`` may step back from one micro-batch to the next.
+def apply_readings_batch(
+    store: TableStore,
+    batch: DataFrame,
+    stream: str,
+    batch_id: int,
+    window: str = "10 minutes",
+    grace: str = "1 hour",
+    disorder: str = "1 minute",
+) -> None:
+    """Store the windows that the batch's arrivals close, and keep the readings of open ones.
+
+    ``disorder`` is how far ``received_at`` may step back from one micro-batch to the next. A batch
+    is committed under the stream's id and its number, so one that is replayed after a restart
+    stores nothing twice.
     """
-    timed = readings.withColumn("received_at", F.col("received_at").cast("timestamp")).withWatermark("received_at", disorder)
-    on_time = windowed_readings(timed, window, grace).filter(F.col("received_at") <= F.col("close_at").cast("timestamp"))
-    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
-    closed = (
-        on_time.select(
-            "device",
-            micros("window_end").alias("end_us"),
-            F.floor(micros("close_at") / 1000).alias("close_ms"),
-            micros("timestamp").alias("at"),
-            "variable",
-            "value",
-            parse_number(F.col("value")).alias("number"),
-            "received_at",
-        )
-        .groupBy("device", "end_us", "close_ms")
-        .applyInPandasWithState(_keep_until_closed, CLOSED, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    )
-    end = F.timestamp_micros("end_us").cast("timestamp_ntz")
-    return closed.withColumn("window_end", end).withColumn("window_start", end - F.expr(f"INTERVAL {window}")).select(*OUTPUT_COLUMNS)
+    key = f"readings-{stream}-{batch_id:08d}"
+    if store.is_committed(key):
+        return
+    latest = batch.agg((F.max("received_at") - F.expr(f"INTERVAL {disorder}")).alias("passed")).first().passed
+    if latest is None:
+        return
+    before = store.read(PASSED, PASSED_SCHEMA).first()
+    passed = max(latest, before.passed) if before else latest
+    time = lambda value: F.lit(str(value)).cast("timestamp_ntz")
+    arrived = windowed_readings(batch, window, grace).filter(F.col("received_at") <= F.col("close_at"))
+    if before:
+        arrived = arrived.filter(F.col("close_at") >= time(before.passed))  # the others' windows are stored
+    names = READING_SCHEMA.fieldNames()
+    waiting = windowed_readings(store.read(OPEN, READING_SCHEMA), window, grace)
+    readings = waiting.unionByName(arrived)
+    closes = F.col("close_at") < time(passed)
+    store.begin(key)
+    try:
+        closed = rollup_closed_windows(readings.filter(closes).select(*names), window, grace)
+        store.append(WINDOWS, closed.select(*OUTPUT_COLUMNS))
+        store.replace(OPEN, readings.filter(~closes).select(*names))
+        store.replace(PASSED, store.spark.range(1).select(time(passed).alias("passed")))
+        store.commit()
+    except BaseException:
+        store.abort()
+        raise
 
 
 def start_rollup_stream(
@@ -140,8 +126,9 @@ def start_rollup_stream(
     files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Run the rollup over reading files landing in ``landing`` (oldest first),
-    appending each closed window once to Parquet files in ``out_dir``."""
+    appending each closed window once to the tables in ``out_dir``."""
     use_utc(spark)
+    store = TableStore(spark, out_dir)
     stream = (
         spark.readStream.schema(READING_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -149,18 +136,15 @@ def start_rollup_stream(
         .parquet(landing)
     )
     return (
-        stream_closed_windows(stream)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_dir)
+        stream.writeStream.foreachBatch(lambda df, n: apply_readings_batch(store, df, stream_id(spark, checkpoint), n))
         .option("checkpointLocation", checkpoint)
         .start()
     )
 
 
 def read_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Windows emitted so far (only files committed by the sink's log are read)."""
-    return spark.read.parquet(out_dir).select(*OUTPUT_COLUMNS)
+    """Windows stored so far (only those of committed batches are read)."""
+    return TableStore(spark, out_dir).read_appended(WINDOWS, OUTPUT_SCHEMA)
 
 
 def late_readings(readings: DataFrame, window: str = "10 minutes", grace: str = "1 hour") -> DataFrame:

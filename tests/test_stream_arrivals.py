@@ -84,3 +84,15 @@ def test_a_clock_slightly_ahead_does_not_split_a_window(spark, scratch):
     query.stop()
     got = telemetry.read_rollup(spark, f"{scratch}/out").where(F.col("window_start") < at(80_000)).collect()
     assert [(r.window_start, r.n_values, r.avg_value, r.last_value) for r in got] == [(at(600), 2, 2.0, 3.0)]
+
+
+def test_a_reading_out_of_order_counts_while_its_window_is_open(spark, scratch):
+    # Made-up readings: the third arrives 25 minutes behind the second, before its window's close.
+    at = lambda minute: dt.datetime(2024, 3, 1) + dt.timedelta(minutes=minute)
+    rows = [(at(41), "GEN_W", "1", "a", at(42)), (at(89), "GEN_W", "7", "a", at(90)), (at(43), "GEN_W", "3", "a", at(65)), (at(900), "GEN_W", "5", "a", at(901))]
+    store = TableStore(spark, f"{scratch}/out")
+    for n, row in enumerate(rows):
+        for _ in range(2):  # a replayed batch changes nothing
+            telemetry.apply_readings_batch(store, spark.createDataFrame([row], telemetry.READING_SCHEMA), "s", n)
+    got = telemetry.read_rollup(spark, f"{scratch}/out").orderBy("window_start").collect()
+    assert [(r.window_start, r.n_values, r.avg_value) for r in got] == [(at(40), 2, 2.0), (at(80), 1, 7.0)]
