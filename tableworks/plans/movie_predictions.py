@@ -28,6 +28,8 @@ MOVIE_PRIOR, USER_PRIOR = 5, 25
 #: Movies recommended to each user; users and movies scored against each other at once.
 RECOMMENDED = 10
 BLOCK = 4_096
+#: Users of a block whose scores are held at once.
+SCORED_USERS = 256
 
 
 def learn(earlier: DataFrame, store: TableStore) -> tuple[DataFrame, DataFrame]:
@@ -75,36 +77,69 @@ def predict(pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def recommend(users: DataFrame, movies: DataFrame, rated: DataFrame, top: int = RECOMMENDED, block: int = BLOCK) -> DataFrame:
-    """The ``top`` best-predicted movies of every user among those the user has not ``rated``.
+def best_in_cells(asked: DataFrame, offered: DataFrame, top: int) -> DataFrame:
+    """The ``top`` best movies of every user ``asked`` in each cell, smaller ids first among equals.
 
-    Columns: ``user_id``, ``rank``, ``movie_id`` and ``predicted_rating``. Users and movies are cut
-    into blocks; each task scores one of each and keeps the best, so no task sees all of either.
+    A cell (``ub``, ``mb``) holds one block of users and one of movies, so no task sees all of either.
     """
-    cuts = lambda table: max(1, -(-table.count() // block))
-    n_users, n_movies = cuts(users), cuts(movies)
-    cell = lambda name, n: F.pmod(F.xxhash64(name), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    known = rated.select("user_id", "movie_id", cell("movie_id", n_movies).alias("mb")).groupBy("user_id", "mb").agg(F.collect_set("movie_id").alias("known"))
-    asked = users.select("user_id", F.col("offset").alias("o"), "factors", cell("user_id", n_users).alias("ub"), every(n_movies).alias("mb"))
-    asked = asked.join(known, ["user_id", "mb"], "left")
-    offered = movies.select("movie_id", F.col("offset").alias("o"), "factors", cell("movie_id", n_movies).alias("mb"), every(n_users).alias("ub"))
 
     def best(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        found: list[pd.DataFrame] = []
-        if len(left) and len(right):
-            right = right.sort_values("movie_id")
-            ids, vectors = right["movie_id"].to_numpy(), np.stack(right["factors"])
-            for row in left.itertuples():
-                score = right["o"].to_numpy() + row.o + vectors @ row.factors
-                if row.known is not None:
-                    score[np.searchsorted(ids, row.known)] = -np.inf
-                order = np.argsort(-score, kind="stable")[:top]
-                order = order[score[order] > -np.inf]
-                found.append(pd.DataFrame({"user_id": row.user_id, "movie_id": ids[order], "score": score[order]}))
-        return pd.concat(found) if found else pd.DataFrame({"user_id": [], "movie_id": [], "score": []})
-
-    scored = asked.groupBy("ub", "mb").cogroup(offered.groupBy("ub", "mb")).applyInPandas(best, "user_id bigint, movie_id bigint, score double")
+        found = [pd.DataFrame({"user_id": [], "movie_id": [], "score": []})]
+        right = right.sort_values("movie_id")
+        ids, offsets = right["movie_id"].to_numpy(), right["o"].to_numpy()
+        vectors = np.stack(right["factors"]).T if len(left) and len(right) else None
+        for at in range(0, len(left) if len(right) else 0, SCORED_USERS):
+            some = left.iloc[at : at + SCORED_USERS]
+            score = offsets + some["o"].to_numpy()[:, None] + np.stack(some["factors"]) @ vectors
+            for own, known in zip(score, some["known"], strict=True):
+                if known is not None:
+                    own[np.searchsorted(ids, known)] = -np.inf
+            last = max(0, len(ids) - top)
+            edge = np.partition(score, last, axis=1)[:, last]
+            user, movie = np.nonzero((score >= edge[:, None]) & (score > -np.inf))
+            order = np.lexsort((movie, -score[user, movie], user))
+            user, movie = user[order], movie[order]
+            kept = np.arange(len(user)) - np.searchsorted(user, user) < top
+            user, movie = user[kept], movie[kept]
+            found.append(pd.DataFrame({"user_id": some["user_id"].to_numpy()[user], "movie_id": ids[movie], "score": score[user, movie]}))
+        return pd.concat(found[1:] or found)
+
+    asked = asked.select("ub", "mb", "user_id", "o", "factors", "known").toDF("users", "movies", "user_id", "o", "factors", "known")
+    cells = asked.select("users", "movies").distinct().toDF("for_users", "mb")
+    offered = offered.select("mb", "movie_id", "o", "factors").toDF("mb", "movie_id", "o", "factors").join(cells, "mb")
+    return (
+        asked.groupBy("users", "movies")
+        .cogroup(offered.groupBy("for_users", "mb"))
+        .applyInPandas(best, "user_id bigint, movie_id bigint, score double")
+    )
+
+
+def recommend(users: DataFrame, movies: DataFrame, rated: DataFrame, top: int = RECOMMENDED, block: int = BLOCK) -> DataFrame:
+    """The ``top`` best-predicted movies of every user among those the user has not ``rated``.
+
+    Columns: ``user_id``, ``rank``, ``movie_id`` and ``predicted_rating``. A movie's factors can add
+    no more to its offset than their length times the user's. So movies are cut into blocks, the most
+    promising first. All users are scored against the first block, and against another only if its
+    bound reaches the last place of what they have.
+    """
+    ensure_checkpoint_dir(users.sparkSession)
+    length = lambda c: F.sqrt(F.aggregate(c, F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
+    asked = users.select("user_id", F.col("offset").alias("o"), "factors", length("factors").alias("length"))
+    widest, n_users = asked.agg(F.coalesce(F.max("length"), F.lit(0.0)), F.count("*")).first()
+    asked = asked.withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(max(1, -(-n_users // block)))).cast("int"))
+    offered = movies.select("movie_id", F.col("offset").alias("o"), "factors", length("factors").alias("length"))
+    offered = dense_rank_global(offered.withColumn("behind", -(F.col("o") + F.col("length") * widest)), ["behind", "movie_id"], "place")
+    offered = offered.withColumn("mb", F.floor((F.col("place") - 1) / block).cast("int"))
+    known = rated.join(offered.select("movie_id", "mb"), "movie_id").groupBy("user_id", "mb").agg(F.collect_set("movie_id").alias("known"))
+    scored = lambda some: best_in_cells(some.join(known, ["user_id", "mb"], "left"), offered, top)
+
+    first = scored(asked.withColumn("mb", F.lit(0))).checkpoint()
+    reached = first.groupBy("user_id").agg(F.min("score").alias("reached"), F.count("*").alias("n")).where(F.col("n") == top)
+    # One row a block of movies; rounding may move a score a little.
+    bounds = offered.where("mb > 0").groupBy("mb").agg(F.max("o").alias("most"), F.max("length").alias("longest"))
+    bound = F.col("o") + F.col("most") + F.col("length") * F.col("longest") + 1e-4
+    others = asked.join(reached, "user_id", "left").join(F.broadcast(bounds))
+    scored = first.unionByName(scored(others.where(F.col("reached").isNull() | (bound >= F.col("reached")))))
     # At most ``top`` rows a user and block of movies meet here.
     order = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("score"), "movie_id")))
     chosen = scored.groupBy("user_id").agg(F.slice(order, 1, top).alias("chosen")).select("user_id", F.posexplode("chosen").alias("at", "m"))

@@ -67,3 +67,16 @@ def test_recommendations_in_blocks(spark, block):
         for i, m in enumerate(sorted((m for m in range(30) if (u, m) not in set(rated)), key=lambda m: -score(u, m))[:5], 1)
     }
     assert {(r.user_id, r["rank"], r.movie_id) for r in got.select("user_id", F.col("rank"), "movie_id").collect()} == wanted
+
+
+def test_movies_out_of_reach_are_not_scored(spark, monkeypatch):
+    """Blocks of movies that no user's taste can lift into the first places cost no scoring."""
+    asked = []
+    scored = movie_predictions.best_in_cells
+    monkeypatch.setattr(movie_predictions, "best_in_cells", lambda some, *rest: asked.append(some.select("user_id", "mb")) or scored(some, *rest))
+    users = spark.createDataFrame([(i, 0.0, [0.1, 0.1]) for i in range(8)], "user_id bigint, offset double, factors array<float>")
+    movies = spark.createDataFrame([(i, i / 10, [0.1, -0.1]) for i in range(100)], "movie_id bigint, offset double, factors array<float>")
+    rated = spark.createDataFrame([(0, m) for m in range(88, 100)] + [(1, 1_000)], "user_id bigint, movie_id bigint")
+    got = movie_predictions.recommend(users, movies, rated, 3, 10).where("rank = 1").collect()
+    assert {r.user_id: r.movie_id for r in got} == {i: 99 if i else 87 for i in range(8)}
+    assert sum(a.count() for a in asked) < 8 * 3
