@@ -144,9 +144,10 @@ def _report_layout(stats: DataFrame) -> DataFrame:
 def cleaning_counts(readings: DataFrame) -> DataFrame:
     """Rows before cleaning, after removing repeats, and after dropping incomplete rows.
 
-    One aggregation: count per distinct reading (combined map-side), then one row.
+    One aggregation: count per distinct reading (combined map-side), then one row. The readings
+    are dealt out evenly first, so that what a task combines does not grow with the files.
     """
-    per_reading = readings.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    per_reading = readings.hint("rebalance").groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     complete = F.col("timestamp").isNotNull() & F.col("variable").isNotNull() & \
         F.col("value").isNotNull() & F.col("device").isNotNull()
     return per_reading.agg(

@@ -47,3 +47,17 @@ def test_batch_job_outputs(spark, scratch):
     # Running again replaces the earlier output instead of adding to it.
     telemetry.run_batch(spark, os.path.join(landing, "*.csv"), out)
     assert telemetry.read_rollup_csv(spark, os.path.join(out, "with-nulls")).count() == 2
+
+
+def made_up_readings(spark):
+    """Invented readings with repeats, missing fields and values that are no numbers."""
+    at = lambda minute: T(2024, 3, 1) + dt.timedelta(minutes=minute)
+    rows = [(at(m), v, t, d) for m in (0, 3, 12) for v in ("GEN_W", None) for t in ("1", "2.5", "x", None) for d in ("a", "b", None)]
+    rows += [(at(30), None, "4", "a"), (at(50), "GEN_W", "x", "b"), (None, "GEN_W", "7", "a"), rows[0]]
+    return spark.createDataFrame(rows, telemetry.LANDING_SCHEMA)
+
+
+def test_counting_combines_evenly_dealt_readings(spark):
+    counts = telemetry.cleaning_counts(made_up_readings(spark))
+    assert tuple(counts.first()) == (76, 75, 19)
+    assert "REBALANCE" in counts._jdf.queryExecution().executedPlan().toString()
