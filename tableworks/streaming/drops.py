@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tableworks.operators.merge import earliest_per_key, latest_per_key, upsert
+from tableworks.operators.merge import earliest_per_key, latest_per_key
 from tableworks.operators.relational import new_rows
 from tableworks.plans import lending
 from tableworks.plans.lending_model import BORROWERS, LEDGER_COLUMNS, LOAN_TXNS, USERS_COLUMNS, Entity
@@ -30,7 +30,10 @@ from tableworks.sources.store import TableStore
 
 LEDGER = "streamed_ledger"
 DECISIONS = "streamed_ledger_decisions"
+USERS = "streamed_borrowers"
 STEP = T.StructField("step", T.LongType())
+#: ``held`` is false for a user who has no accepted row any more.
+USERS_SCHEMA = T.StructType([*STORED_SCHEMAS[BORROWERS.name].fields, T.StructField("held", T.BooleanType()), STEP])
 DECISION_SCHEMA = T.StructType([STEP, T.StructField("first_date", T.DateType())])
 REJECTED_KEY = ["entity", "business_date", "row_key", "row"]
 
@@ -104,19 +107,27 @@ def apply_borrower_batch(
     store: TableStore, batch: DataFrame, stream: str, batch_id: int, run_ts: dt.datetime
 ) -> None:
     """Upsert the batch's accepted borrower rows into the stored table; the latest accepted date
-    of each user wins. Users of a date that is decided again are derived from all their rows."""
+    of each user wins. Users of a date that is decided again are derived from all their rows.
+
+    A batch adds its users' new rows and rewrites no others, so it costs what it holds; the last
+    row of each user counts (see :func:`stored_borrowers`).
+    """
+
+    step = len(store.committed_runs())
 
     def decide(arrived: DataFrame, first_date: dt.date, again: bool) -> DataFrame:
-        stored = store.read(BORROWERS.name, STORED_SCHEMAS[BORROWERS.name])
         rows = batch.select(*BORROWERS.schema.fieldNames())
+        users = rows.select("user_id").distinct()
         if again:
-            users = rows.select("user_id").distinct()
             rows = arrived.join(users, "user_id", "left_semi")
-            undone = stored.filter(F.col("business_date") >= first_date).join(users, "user_id", "left_semi")
-            stored = stored.join(undone.select("user_id"), "user_id", "left_anti")
         accepted, rejected = lending.accepted_rows(rows, BORROWERS)
         latest = lending.prepare_users(latest_per_key(accepted, BORROWERS.keys), run_ts)
-        store.replace(BORROWERS.name, upsert(stored, latest, BORROWERS.keys))
+        if again:  # a user may have no accepted row left
+            latest = users.join(latest.withColumn("held", F.lit(True)), "user_id", "left")
+            latest = latest.withColumn("held", F.coalesce("held", F.lit(False)))
+        else:
+            latest = latest.withColumn("held", F.lit(True))
+        store.append(USERS, latest.withColumn("step", F.lit(step).cast("long")).select(*USERS_SCHEMA.fieldNames()))
         return rejected
 
     _apply_once(store, batch, BORROWERS, stream, batch_id, decide)
@@ -159,4 +170,7 @@ def stored_ledger(store: TableStore) -> DataFrame:
 
 
 def stored_borrowers(store: TableStore) -> DataFrame:
-    return store.read(BORROWERS.name, STORED_SCHEMAS[BORROWERS.name]).select(*USERS_COLUMNS)
+    """The borrower table as it stands: each user as the last step that met them left them."""
+    rows = store.read_appended(USERS, USERS_SCHEMA)
+    last = latest_per_key(rows, BORROWERS.keys, "step")
+    return last.filter("held").select(*USERS_COLUMNS)

@@ -96,3 +96,11 @@ def test_a_reading_out_of_order_counts_while_its_window_is_open(spark, scratch):
             telemetry.apply_readings_batch(store, spark.createDataFrame([row], telemetry.READING_SCHEMA), "s", n)
     got = telemetry.read_rollup(spark, f"{scratch}/out").orderBy("window_start").collect()
     assert [(r.window_start, r.n_values, r.avg_value) for r in got] == [(at(40), 2, 2.0), (at(80), 1, 7.0)]
+
+
+def test_a_borrower_drop_writes_only_its_own_users(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    for n, rows in enumerate([[user(i, "a", 1) for i in range(50)], [user(7, "b", 2)]]):  # made-up drops
+        drops.apply_borrower_batch(store, spark.createDataFrame(rows, BORROWERS.schema), "s", n, RUN)
+    assert store.read_appended(drops.USERS, drops.USERS_SCHEMA).count() == 51
+    assert {r.user_name for r in drops.stored_borrowers(store).where("user_id = 7").collect()} == {"b"}
