@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,6 +74,17 @@ def deduplicate(readings: DataFrame, drop_nulls: bool = False) -> DataFrame:
     return out.dropna(how="any") if drop_nulls else out
 
 
+def _statistics(value: Column) -> list[Column]:
+    """Statistics of the parsed ``value`` of a window's readings."""
+    return [
+        F.avg(value).alias("avg_value"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        F.stddev_samp(value).alias("stddev_value"),
+        last_non_null(value, F.col("timestamp")).alias("last_value"),
+    ]
+
+
 def window_stats(
     readings: DataFrame,
     keys: Sequence[str] = ("device",),
@@ -100,13 +112,7 @@ def window_stats(
     if not deduplicated:
         rows = rows.select(*READING_COLUMNS, "_w").distinct()
     parsed = rows.withColumn("_v", parse_number(F.col("value")))
-    aggs = [
-        F.avg("_v").alias("avg_value"),
-        F.min("_v").alias("min_value"),
-        F.max("_v").alias("max_value"),
-        F.stddev_samp("_v").alias("stddev_value"),
-        last_non_null(F.col("_v"), F.col("timestamp")).alias("last_value"),
-    ]
+    aggs = _statistics(F.col("_v"))
     if with_count:
         aggs.append(F.count("_v").alias("n_values"))
     grouped = parsed.groupBy(*keys, "_w").agg(*aggs)
@@ -123,13 +129,29 @@ def rollup(readings: DataFrame, duration: str = "10 minutes", drop_nulls: bool =
     return _report_layout(window_stats(readings, ("device",), duration, drop_nulls=drop_nulls))
 
 
-def rollup_of(clean: DataFrame, duration: str = "10 minutes") -> DataFrame:
-    """``rollup`` over readings that are already de-duplicated (and filtered)."""
-    return _report_layout(window_stats(clean, ("device",), duration, deduplicated=True))
+def both_rollups(clean: DataFrame, duration: str = "10 minutes") -> DataFrame:
+    """``rollup`` with and without incomplete rows, over readings that are already de-duplicated.
 
+    Both come from one pass and are told apart by ``null_status``.
+    """
+    whole = reduce(Column.__and__, [F.col(c).isNotNull() for c in READING_COLUMNS])
+    rows = clean.filter(F.col("timestamp").isNotNull()).select(
+        "device", "timestamp", F.window("timestamp", duration).alias("_w"), parse_number(F.col("value")).alias("_v"), whole.alias("_whole")
+    )
+    v = F.col("_v")
+    found = rows.groupBy("device", "_w").agg(
+        F.struct(F.lit("with-nulls").alias("null_status"), *_statistics(v)).alias("_all"),
+        F.struct(F.lit("without-nulls").alias("null_status"), *_statistics(F.when(F.col("_whole"), v))).alias("_complete"),
+        F.bool_or("_whole").alias("_any"),
+    )
+    both = F.when(F.col("_any"), F.array("_all", "_complete")).otherwise(F.array("_all"))
+    stats = found.select("device", F.col("_w.start").alias("window_start"), F.inline(both))
+    return _report_layout(stats, "null_status")
 
-def _report_layout(stats: DataFrame) -> DataFrame:
+
+def _report_layout(stats: DataFrame, *labels: str) -> DataFrame:
     return stats.select(
+        *labels,
         "device",
         F.col("window_start").alias("timestamp"),
         F.col("avg_value").alias("WTUR1_W_Avg"),
@@ -147,7 +169,16 @@ def cleaning_counts(readings: DataFrame) -> DataFrame:
     One aggregation: count per distinct reading (combined map-side), then one row. The readings
     are dealt out evenly first, so that what a task combines does not grow with the files.
     """
-    per_reading = readings.hint("rebalance").groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    return counts_of(count_copies(readings))
+
+
+def count_copies(readings: DataFrame) -> DataFrame:
+    """Each distinct reading with the number of its copies, ``_n``."""
+    return readings.hint("rebalance").groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def counts_of(per_reading: DataFrame) -> DataFrame:
+    """:func:`cleaning_counts` from the result of :func:`count_copies`."""
     complete = F.col("timestamp").isNotNull() & F.col("variable").isNotNull() & \
         F.col("value").isNotNull() & F.col("device").isNotNull()
     return per_reading.agg(
@@ -379,21 +410,20 @@ def run_batch(spark: SparkSession, landing_glob: str, out_dir: str) -> DataFrame
     readings whose value is not a number, writes both rollups per
     device as header-less CSV and the per-device mean series, and returns both
     rollups stacked with a ``null_status`` label, read back from what was written.
-    The de-duplicated readings feed both branches, so they are materialized once.
+    The de-duplicated readings and both rollups feed several outputs, so each is stored once.
     """
     use_utc(spark)
     readings = read_csv(spark, landing_glob, LANDING_SCHEMA, header=True)
-    deduplicated = deduplicate(readings).checkpoint()
-    cleaning_counts(readings).write.mode("overwrite").parquet(f"{out_dir}/cleaning_counts")
+    store = TableStore(spark, new_run_dir(spark, "telemetry"))
+    deduplicated = store.publish("clean", {"distinct_readings": count_copies(readings)})["distinct_readings"]
+    counts_of(deduplicated).write.mode("overwrite").parquet(f"{out_dir}/cleaning_counts")
     counts = spark.read.parquet(f"{out_dir}/cleaning_counts").first()
     LOG.info(
         "readings: %d rows, %d after removing repeats, %d complete",
         counts.rows_raw, counts.rows_deduplicated, counts.rows_complete,
     )
-    outputs = {
-        "with-nulls": rollup_of(deduplicated),
-        "without-nulls": rollup_of(deduplicated.dropna(how="any")),
-    }
+    rollups = store.publish("rollups", {"rollups": both_rollups(deduplicated)})["rollups"]
+    outputs = {s: rollups.filter(F.col("null_status") == s).drop("null_status") for s in ("with-nulls", "without-nulls")}
     # Readings whose value text is present but not a number, kept for inspection.
     readings.filter(F.col("value").isNotNull() & parse_number(F.col("value")).isNull()).write.mode(
         "overwrite"
@@ -401,7 +431,7 @@ def run_batch(spark: SparkSession, landing_glob: str, out_dir: str) -> DataFrame
     for status, df in outputs.items():
         write_csv_by(df, f"{out_dir}/{status}", "device")
     back = {s: read_rollup_csv(spark, f"{out_dir}/{s}") for s in outputs}
-    device_series(back["with-nulls"], back["without-nulls"]).write.mode("overwrite").parquet(
+    device_series(outputs["with-nulls"], outputs["without-nulls"]).write.mode("overwrite").parquet(
         f"{out_dir}/device_series"
     )
     stacked = [

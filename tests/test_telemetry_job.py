@@ -57,6 +57,14 @@ def made_up_readings(spark):
     return spark.createDataFrame(rows, telemetry.LANDING_SCHEMA)
 
 
+def test_one_pass_gives_both_rollups(spark):
+    readings = made_up_readings(spark)
+    both = telemetry.both_rollups(telemetry.deduplicate(readings))
+    rounded = lambda df: sorted(tuple(f"{v:.9g}" if isinstance(v, float) else str(v) for v in r) for r in df.collect())
+    for status, drop_nulls in (("with-nulls", False), ("without-nulls", True)):
+        assert rounded(both.where(both.null_status == status).drop("null_status")) == rounded(telemetry.rollup(readings, drop_nulls=drop_nulls))
+
+
 def test_counting_combines_evenly_dealt_readings(spark):
     counts = telemetry.cleaning_counts(made_up_readings(spark))
     assert tuple(counts.first()) == (76, 75, 19)
