@@ -3,16 +3,17 @@
 Words are counted over all training texts, which gives a plain word-frequency score. The model reads
 the same words as subword ids. It predicts each subword from up to 32 before it: texts are cut into
 blocks, every block also sees the one before it, and so each token is scored once with at least half
-a window of context. Every task trains on its own pieces of text and their weights are averaged
-after each round, so training grows with the corpus and no task or driver holds more than a model.
+a window of context. It learns from every training text: each task trains on its own texts and their
+weights are averaged after each round, so training grows with the corpus and no task or driver holds
+more than a model.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, compress, islice
+from itertools import batched, chain, compress, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,13 +42,14 @@ BLOCK = 16
 #: Adds up 32 columns faster than a sum does: groups, members or the places of a window.
 ONES = np.ones(32, np.float32)
 
-#: Training takes one in so many runs of words from the texts, in rounds of so many steps at least.
-PIECE_WORDS, PIECE_SHARE = 64, 16
-ROUNDS, STEPS, STEP_BLOCKS = 4, 50, 64
+#: Texts are trained on in pieces of so many symbols, of which a task holds so many at once.
+PIECE, HELD_PIECES = 16 * BLOCK, 4_000
+#: Rounds of training, each on twice the text of the one before; steps of a round, at least; blocks of a step.
+ROUNDS, STEPS, STEP_BLOCKS = 4, 50, 256
 #: Blocks scored at once, so that their windows stay in a processor's cache.
 SCORED_BLOCKS = 128
-#: Words whose texts are looked up together.
-SCORED_WORDS = 300_000
+#: Words whose texts are looked up together, and texts that are scored together.
+SCORED_WORDS, SCORED_TEXTS = 300_000, 100
 
 
 def split(text: str) -> list[bytes]:
@@ -145,13 +147,17 @@ def _power(x: np.ndarray) -> np.ndarray:
     return x.astype(np.int32).view(np.float32)
 
 
-def _summed(ids: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    """Rows added up by id."""
-    order = np.argsort(ids, kind="stable")
-    heads = np.flatnonzero(np.diff(ids[order], prepend=-1))
-    out = np.zeros((size, rows.shape[1]), np.float32)
-    out[ids[order][heads]] = np.add.reduceat(rows[order], heads)
-    return out
+def _summed(ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Rows added up by symbol; products with ones and zeros do that faster than sums by index."""
+    order = np.argsort(ids.astype(np.int16), kind="stable")
+    ids, rows = ids[order], rows.take(order, axis=0)
+    edges = np.searchsorted(ids, np.arange(GROUPS + 1) * MEMBERS)
+    member = np.zeros((len(ids), MEMBERS), np.float32)
+    member[np.arange(len(ids)), ids % MEMBERS] = 1
+    out = np.zeros((GROUPS, MEMBERS, rows.shape[1]), np.float32)
+    for g, some in enumerate(map(slice, edges[:-1], edges[1:])):
+        np.matmul(member[some].T, rows[some], out=out[g])
+    return out.reshape(SYMBOLS, -1)
 
 
 class Attention:
@@ -175,8 +181,9 @@ class Attention:
         new = read[:, BLOCK:]
         keys, values = k.take(read, axis=0), v.take(read, axis=0)
         weight = (q * np.float32(WIDTH**-0.5)).take(new, axis=0) @ keys.transpose(0, 2, 1)
-        weight += np.where(self.distance < 0, np.float32(-1e9), near[self.distance])
+        weight += near[np.maximum(self.distance, 0)]
         weight = _power(weight)
+        weight *= self.distance >= 0  # exact zeros: products with tiny numbers are slow
         weight[first, :, :BLOCK] = 0
         weight /= (weight @ ONES)[..., None]
         state = weight @ values
@@ -210,54 +217,59 @@ class Attention:
         return shares
 
     def gradients(self, read: np.ndarray, first: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
-        """Of the mean loss over all wanted symbols, one for each weight."""
+        """Of the mean loss over all wanted symbols, one for each weight; takes the windows of whole texts."""
         keys, values, weight, known = self._attend(read, first)
         wanted = wanted.ravel()
-        rows = np.flatnonzero(wanted >= 0)
-        groups = np.zeros((len(wanted), GROUPS), np.float32)
-        groups[rows] = self._softmax(known[rows] @ self.weights[5])
-        groups[rows, wanted[rows] // MEMBERS] -= 1
+        order = np.argsort(wanted.astype(np.int16), kind="stable")
+        known, wanted, row = known.take(order, axis=0), wanted[order], np.arange(len(wanted))
+        edges = np.searchsorted(wanted, np.arange(GROUPS + 1) * MEMBERS)
+        of_group = [slice(*e) for e in pairwise(edges)]
+        groups = self._softmax(known @ self.weights[5])
+        groups[row, wanted // MEMBERS] -= 1
+        groups[: edges[0]] = 0
         back = groups @ self.weights[5].T
-        members = np.zeros_like(self.weights[6])
-        for g in range(GROUPS):
-            some = np.flatnonzero(wanted // MEMBERS == g)
-            error = self._softmax(known[some] @ self.weights[6][g])
-            error[np.arange(len(some)), wanted[some] % MEMBERS] -= 1
-            members[g] = known[some].T @ error
-            back[some] += error @ self.weights[6][g].T
-        state = (back[:, :WIDTH] * (known[:, :WIDTH] > 0)).reshape(len(read), BLOCK, WIDTH)
+        error, members = np.zeros((len(wanted), MEMBERS), np.float32), np.zeros_like(self.weights[6])
+        for rows, table in zip(of_group, self.weights[6], strict=True):
+            np.matmul(known[rows], table, out=error[rows])
+        error = self._softmax(error)
+        error[row, wanted % MEMBERS] -= 1
+        for rows, table, found in zip(of_group, self.weights[6], members, strict=True):
+            np.matmul(known[rows].T, error[rows], out=found)
+            back[rows] += error[rows] @ table.T
+        state = np.empty((len(wanted), WIDTH), np.float32)
+        state[order] = back[:, :WIDTH] * (known[:, :WIDTH] > 0)
+        state = state.reshape(len(read), BLOCK, WIDTH)
         new = read[:, BLOCK:]
         by_weight = state @ values.transpose(0, 2, 1)
-        by_weight -= (by_weight * weight).sum(2, keepdims=True)
+        by_weight -= ((by_weight * weight) @ ONES)[..., None]
         by_weight *= weight
         near = np.bincount(np.maximum(self.distance, 0).ravel(), (by_weight.sum(0) * (self.distance >= 0)).ravel(), 2 * BLOCK)
-        by_weight *= WIDTH**-0.5
-        flat = lambda x: x.reshape(-1, WIDTH)
-        q = self.weights[0][new]
-        found = [
-            _summed(new.ravel(), flat(by_weight @ keys), SYMBOLS),
-            _summed(read.ravel(), flat(by_weight.transpose(0, 2, 1) @ q), SYMBOLS),
-            _summed(read.ravel(), flat(weight.transpose(0, 2, 1) @ state), SYMBOLS),
-            _summed(new.ravel(), flat(state), SYMBOLS),
-            near.astype(np.float32),
-            known.T @ groups,
-            members,
-        ]
-        return [g / max(1, len(rows)) for g in found]
-
-    def fit(self, pieces: list[np.ndarray], end: int, rate: float, seed: int) -> None:
+        by_weight *= np.float32(WIDTH**-0.5)
+        by_read = [by_weight.transpose(0, 2, 1) @ self.weights[0].take(new, axis=0), weight.transpose(0, 2, 1) @ state]
+        for part in by_read:  # each block is read again with the next one
+            part[:-1, BLOCK:] += part[1:, :BLOCK]
+        tables = np.concatenate([by_weight @ keys, *(part[:, BLOCK:] for part in by_read), state], axis=2)
+        tables = np.split(_summed(new.ravel(), tables.reshape(-1, 4 * WIDTH)), 4, axis=1)
+        return [g / max(1, len(wanted) - edges[0]) for g in (*tables, near.astype(np.float32), known.T @ groups, members)]
+
+    def fit(self, pieces: Iterable[np.ndarray], end: int, rate: float, seed: int) -> None:
         """Minimise the loss with Adam over all pieces, again if they are few."""
-        read, first, wanted = blocks(pieces, end)[:3]
         rng, turn = np.random.default_rng(seed), 0
         mean, square = ([np.zeros_like(w) for w in self.weights] for _ in range(2))
-        while turn < STEPS:
-            order = rng.permutation(len(read))
-            for at in range(0, len(order), STEP_BLOCKS):
-                some, turn = order[at : at + STEP_BLOCKS], turn + 1
-                for w, g, m, s in zip(self.weights, self.gradients(read[some], first[some], wanted[some]), mean, square, strict=True):
-                    m += 0.1 * (g - m)
-                    s += 0.01 * (g * g - s)
-                    w -= rate * (m / (1 - 0.9**turn)) / (np.sqrt(s / (1 - 0.99**turn)) + 1e-8)
+        for held in batched(pieces, HELD_PIECES):
+            again = True
+            while again:
+                read, first, wanted, _ = blocks([held[i] for i in rng.permutation(len(held))], end)
+                starts = np.append(np.flatnonzero(first), len(read))
+                steps = np.searchsorted(starts, np.arange(0, len(read), STEP_BLOCKS))
+                for some in (slice(*e) for e in pairwise(np.unique([*starts[steps], len(read)]))):
+                    turn += 1
+                    for w, g, m, s in zip(self.weights, self.gradients(read[some], first[some], wanted[some]), mean, square, strict=True):
+                        g += np.float32(1e-12)  # means of rare symbols would fade to numbers so small that they are slow
+                        m += np.float32(0.1) * (g - m)
+                        s += np.float32(0.01) * (g * g - s)
+                        w -= m / (np.sqrt(s) + np.float32(1e-8)) * np.float32(rate * (1 - 0.99**turn) ** 0.5 / (1 - 0.9**turn))
+                again = turn < STEPS
 
 
 def blocks(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -277,37 +289,34 @@ def blocks(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray, n
     return np.hstack([np.roll(read, 1, axis=0), read]), first, wanted, np.repeat(np.arange(len(texts)), n_blocks)
 
 
-def training_pieces(texts: DataFrame, ranks: dict[bytes, int], vocabulary: Vocabulary) -> DataFrame:
-    """One in 16 runs of 64 words from the column ``text``, counted through whole texts, as symbols."""
+def pieces_of(texts: Iterable[bytes], turn: int) -> Iterator[np.ndarray]:
+    """The pieces of stored texts that round ``turn`` trains on; all rounds together take each piece once.
 
-    def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, met = subword_encoder(ranks), 0
-        for batch in parts:
-            found = []
-            for text in batch["text"]:
-                words = split(text.as_py())
-                for at in range(-met % PIECE_SHARE * PIECE_WORDS, len(words), PIECE_SHARE * PIECE_WORDS):
-                    ids = [i for w in words[at : at + PIECE_WORDS] for i in encode(w)]
-                    found.append(vocabulary.symbol[ids].astype(np.int16).tobytes())
-                met += -(-len(words) // PIECE_WORDS)
-            yield pa.record_batch({"piece": pa.array(found, pa.binary())})
-
-    return texts.select("text").mapInArrow(cut, "piece binary")
+    Of 15 pieces the rounds take 1, 2, 4 and 8: models that start alike drift apart, so the first
+    averages come early. Fewer pieces than that serve every round.
+    """
+    symbols = (np.frombuffer(text, np.int16).astype(np.int64) for text in texts)
+    pieces = (text[at : at + PIECE] for text in symbols for at in range(0, len(text), PIECE))
+    cycle = 2**ROUNDS - 1
+    few = list(islice(pieces, cycle))
+    if len(few) < cycle:
+        return iter(few)
+    return (piece for i, piece in enumerate(chain(few, pieces)) if (i % cycle + 1).bit_length() == turn + 1)
 
 
-def train(pieces: DataFrame, end: int) -> Attention:
-    """A model of all ``pieces``: each task trains on a share of its own every round, then weights are averaged."""
+def train(texts: DataFrame, end: int) -> Attention:
+    """A model of all texts in the column ``symbols``: each task trains on its own every round, then weights are averaged."""
     model = Attention()
     for turn in range(ROUNDS):
 
         def fit(parts: Iterator[pa.RecordBatch], start: list[np.ndarray] = model.weights, turn: int = turn) -> Iterator[pa.RecordBatch]:
-            own = [np.frombuffer(p.as_py(), np.int16).astype(np.int64) for batch in parts for p in batch["piece"]]
-            if own := own[turn::ROUNDS] or own:
+            own = pieces_of((text.as_py() for batch in parts for text in batch["symbols"]), turn)
+            if (head := next(own, None)) is not None:
                 local = Attention([w.copy() for w in start])
-                local.fit(own, end, 0.02 / (1 + turn), turn)
+                local.fit(chain([head], own), end, 0.02 / (1 + turn), turn)
                 yield pa.record_batch({"weights": [np.concatenate([w.ravel() for w in local.weights]).tobytes()]})
 
-        found = pieces.mapInArrow(fit, "weights binary").rdd.map(lambda r: (np.frombuffer(r.weights, np.float32), 1))
+        found = texts.select("symbols").mapInArrow(fit, "weights binary").rdd.map(lambda r: (np.frombuffer(r.weights, np.float32), 1))
         add = lambda a, b: (a[0] + b[0], a[1] + b[1])
         total, n = found.treeAggregate((np.float32(0), 0), add, add)
         if not n:
@@ -349,23 +358,32 @@ class WordMemory:
         return self.symbols[np.arange(sizes.sum()) + np.repeat(self.ends[at] - sizes - before, sizes)].astype(np.int64)
 
 
-SCORED = pa.schema(
-    [("row", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("counted", pa.float64()), ("score", pa.float64()), ("others", pa.list_(pa.binary()))]
+READ = pa.schema(
+    [
+        ("row", pa.int64()),
+        ("held_out", pa.bool_()),
+        ("n_tokens", pa.int64()),
+        ("n_known", pa.int64()),
+        ("counted", pa.float64()),
+        ("share", pa.float64()),
+        ("others", pa.list_(pa.binary())),
+        ("symbols", pa.binary()),
+    ]
 )
 
 
-def score_rows(texts: DataFrame, held: dict[bytes, int], ranks: dict[bytes, int], vocabulary: Vocabulary, model: Attention) -> DataFrame:
-    """Score every ``text`` and gather what ``held`` knows of its words; ``others`` are the words it lacks.
+def read_words(texts: DataFrame, held: dict[bytes, int], ranks: dict[bytes, int], vocabulary: Vocabulary) -> DataFrame:
+    """The symbols of every ``text`` and what ``held`` knows of its words; ``others`` are the words it lacks.
 
-    ``counted`` is the sum of log10(count + 1), ``score`` the model's log10 probability.
+    ``counted`` is the sum of log10(count + 1), ``share`` that of the subwords' shares in their symbols.
     """
-    shared = texts.sparkSession.sparkContext.broadcast((held, ranks, vocabulary, model.weights))
+    shared = texts.sparkSession.sparkContext.broadcast((held, ranks, vocabulary))
 
-    def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, ranks, vocabulary, weights = shared.value
-        model, encode = Attention(weights), subword_encoder(ranks)
+    def read(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, ranks, vocabulary = shared.value
+        encode = subword_encoder(ranks)
         memory = WordMemory(counts, encode, vocabulary)
-        rows, texts, held = [], [], 0
+        rows, out, texts, held = [], [], [], 0
 
         def finish() -> pa.RecordBatch:
             sizes = [len(words) for words in texts]
@@ -373,33 +391,52 @@ def score_rows(texts: DataFrame, held: dict[bytes, int], ranks: dict[bytes, int]
             at = memory.number(list(chain.from_iterable(texts)))
             n = memory.n[at]
             add = lambda values: np.bincount(text, values, len(texts))
-            score = add(memory.share[at])
-            symbols = np.split(memory.symbols_of(at), np.cumsum(add(memory.sizes[at]).astype(int))[:-1])
-            read, first, wanted, owner = blocks(symbols, vocabulary.end)
-            for start in range(0, len(read), SCORED_BLOCKS):
-                some = slice(start, start + SCORED_BLOCKS)
-                likely = model.log10(read[some], first[some], wanted[some]).reshape(-1, BLOCK).sum(1)
-                score += np.bincount(owner[some], likely, len(texts))
+            symbols = np.split(memory.symbols_of(at).astype(np.int16), np.cumsum(add(memory.sizes[at]).astype(int))[:-1])
             missing = np.split(n == 0, np.cumsum(sizes)[:-1])
             others = [list(compress(words, m)) for words, m in zip(texts, missing, strict=True)]
-            columns = [rows, sizes, add(n > 0).astype(int), add(np.log10(n + 1)), score, others]
-            return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, SCORED, strict=True)], schema=SCORED)
+            columns = [rows, out, sizes, add(n > 0).astype(int), add(np.log10(n + 1)), add(memory.share[at]), others, [s.tobytes() for s in symbols]]
+            return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, READ, strict=True)], schema=READ)
 
         for batch in parts:
-            for row, text in zip(*batch.columns, strict=True):
+            for row, held_out, text in zip(*batch.columns, strict=True):
                 rows.append(row.as_py())
+                out.append(held_out.as_py())
                 texts.append(split(text.as_py()))
                 held += len(texts[-1])
                 if held > SCORED_WORDS:
                     yield finish()
-                    rows, texts, held = [], [], 0
+                    rows, out, texts, held = [], [], [], 0
                     if len(memory.numbers) > HELD_WORDS:
                         memory = WordMemory(counts, encode, vocabulary)
         if rows:
             yield finish()
 
-    schema = "row bigint, n_tokens bigint, n_known bigint, counted double, score double, others array<binary>"
-    return texts.select("row", "text").mapInArrow(score, schema)
+    schema = (
+        "row bigint, held_out boolean, n_tokens bigint, n_known bigint, counted double, share double, "
+        "others array<binary>, symbols binary"
+    )
+    return texts.select("row", "held_out", "text").mapInArrow(read, schema)
+
+
+def score_symbols(texts: DataFrame, end: int, model: Attention) -> DataFrame:
+    """``row`` and ``likely``, the model's log10 probability of the text's ``symbols``."""
+    shared = texts.sparkSession.sparkContext.broadcast(model.weights)
+
+    def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Attention(shared.value)
+        for batch in parts:
+            sums = [np.zeros(0)]
+            for some in batched(batch["symbols"], SCORED_TEXTS):
+                read, first, wanted, owner = blocks([np.frombuffer(s.as_py(), np.int16) for s in some], end)
+                total = np.zeros(len(some))
+                for start in range(0, len(read), SCORED_BLOCKS):
+                    part = slice(start, start + SCORED_BLOCKS)
+                    likely = model.log10(read[part], first[part], wanted[part]).reshape(-1, BLOCK).sum(1)
+                    total += np.bincount(owner[part], likely, len(some))
+                sums.append(total)
+            yield pa.record_batch({"row": batch["row"], "likely": np.concatenate(sums)})
+
+    return texts.select("row", "symbols").mapInArrow(score, "row bigint, likely double")
 
 
 def score_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text", held_counts: int = HELD_COUNTS) -> DataFrame:
@@ -420,15 +457,15 @@ def score_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_co
     counts = stored(count_words(training), "lm")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     vocabulary = Vocabulary.of(count_subwords(counts, ranks))
-    model = train(stored(training_pieces(training, ranks, vocabulary), "lm"), vocabulary.end)
-
     top = counts.orderBy(F.desc("n"), "word").limit(held_counts)
     held = {bytes(r.word): r.n for r in top.collect()}
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    scored = stored(score_rows(numbered, held, ranks, vocabulary, model), "lm")
-    others = scored.select("row", F.explode("others").alias("word")).join(counts, "word").groupBy("row")
+    read = stored(read_words(numbered, held, ranks, vocabulary), "lm")
+    model = train(read.where("not held_out"), vocabulary.end)
+    scored = stored(score_symbols(read, vocabulary.end, model), "lm")
+    others = read.select("row", F.explode("others").alias("word")).join(counts, "word").groupBy("row")
     others = others.agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_counted"))
-    whole = scored.drop("others").join(others, "row", "left")
+    whole = read.drop("others", "symbols", "held_out").join(scored, "row").join(others, "row", "left")
     base = F.col("counted") + F.coalesce("more_counted", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))
     return numbered.select("row", "id", "held_out").join(whole, "row").select(
         F.col("id").alias(id_col),
@@ -437,7 +474,7 @@ def score_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_co
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
         base.alias("base_score"),
-        "score",
+        (F.col("share") + F.col("likely")).alias("score"),
     )
 
 

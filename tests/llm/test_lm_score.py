@@ -93,3 +93,11 @@ def test_model_uses_what_stands_before():
     model.fit(texts[:150], 60, 0.02, 1)
     likely = model.log10(*lm_score.blocks(texts[150:], 60)[:3]).sum() / (50 * 61)
     assert likely > np.log10(1 / 50) / 3
+
+
+def test_every_part_of_a_text_is_trained_on_once():
+    texts = [np.arange(n, dtype=np.int16) for n in (1, 5_000, 300, 9_000)]
+    met = Counter()
+    for turn in range(lm_score.ROUNDS):
+        met.update(i for piece in lm_score.pieces_of([t.tobytes() for t in texts], turn) for i in piece.tolist())
+    assert met == Counter(i for t in texts for i in t.tolist())
