@@ -3,7 +3,8 @@
 Words are counted over all training texts, which gives a plain word-frequency score. The model reads
 the same words as subword ids. It predicts each subword from up to 32 before it: texts are cut into
 blocks, every block also sees the one before it, and so each token is scored once with at least half
-a window of context. It learns from every training text: each task trains on its own texts and their
+a window of context. It starts from how often symbols follow each other, counted over all training
+texts, and learns the rest from every training text as well: each task trains on its own texts and their
 weights are averaged after each round, so training grows with the corpus and no task or driver holds
 more than a model.
 """
@@ -18,6 +19,7 @@ from itertools import batched, chain, compress, islice, pairwise
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from numpy.lib.stride_tricks import as_strided
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from tableworks.llm.common import batches, stored, table
 
 #: Stands after the last word of every text; no word holds white space.
 END = b"\n"
+Encoder = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 #: Most frequent words whose counts every task holds; those of all others come by a join.
 HELD_COUNTS = 150_000
 #: Distinct words that a task counts, or remembers the subwords of, before it starts anew.
@@ -36,16 +39,21 @@ ENCODED_CHARS = 1_000
 #: The model tells 32 x 32 symbols apart: frequent subwords have one each, the others share the last.
 GROUPS = MEMBERS = 32
 SHARED, SYMBOLS = 24, GROUPS * MEMBERS
-WIDTH = 32
+WIDTH = 16
 #: Tokens of a block; each sees its own block up to itself and the whole one before.
 BLOCK = 16
 #: Adds up 32 columns faster than a sum does: groups, members or the places of a window.
 ONES = np.ones(32, np.float32)
 
+#: Powers of two are faster than those of e; numbers to be raised are multiplied by this.
+LOG2_E = np.float32(np.log2(np.e))
+
 #: Texts are trained on in pieces of so many symbols, of which a task holds so many at once.
 PIECE, HELD_PIECES = 16 * BLOCK, 4_000
 #: Rounds of training, each on twice the text of the one before; steps of a round, at least; blocks of a step.
-ROUNDS, STEPS, STEP_BLOCKS = 4, 50, 256
+ROUNDS, STEPS, STEP_BLOCKS = 4, 100, 128
+#: How far a step goes in the first round.
+RATE = 0.04
 #: Blocks scored at once, so that their windows stay in a processor's cache.
 SCORED_BLOCKS = 128
 #: Words whose texts are looked up together, and texts that are scored together.
@@ -81,18 +89,34 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def subword_encoder(ranks: dict[bytes, int]) -> Callable[[bytes], list[int]]:
-    """Encodes a word with the space before it; the end has the first number after all ranks."""
+def subword_encoder(ranks: dict[bytes, int]) -> Encoder:
+    """Encodes words, each with the space before it: all subwords in a row, and how many each word has.
+
+    The end has the first number after all ranks.
+    """
     encode = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
     end = max(ranks.values()) + 1
+    is_start = np.zeros(end, bool)
+    is_start[[i for subword, i in ranks.items() if subword.startswith(b" ")]] = True
 
-    def subwords(word: bytes) -> list[int]:
-        if word == END:
+    def alone(text: str) -> list[int]:
+        if text == " " + END.decode():
             return [end]
-        text = " " + word.decode()
-        return encode(text) if len(text) <= ENCODED_CHARS else [
-            i for at in range(0, len(text), ENCODED_CHARS) for i in encode(text[at : at + ENCODED_CHARS])
-        ]
+        return [i for at in range(0, len(text), ENCODED_CHARS) for i in encode(text[at : at + ENCODED_CHARS])]
+
+    def subwords(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        texts = [" " + w.decode() for w in words]
+        # Encoding many words at once is faster. White space other than ASCII could join one to the next.
+        plain = np.array([len(t) <= ENCODED_CHARS and len(t.split()) == 1 for t in texts], bool)
+        together = np.array(encode("".join(compress(texts, plain))), np.int64)
+        others = [alone(t) for t in compress(texts, ~plain)]
+        sizes = np.zeros(len(words), np.int64)
+        sizes[plain] = np.diff(np.flatnonzero(is_start[together]), append=len(together))
+        sizes[~plain] = [len(i) for i in others]
+        ids, from_plain = np.empty(sizes.sum(), np.int64), np.repeat(plain, sizes)
+        ids[from_plain] = together
+        ids[~from_plain] = list(chain.from_iterable(others))
+        return ids, sizes
 
     return subwords
 
@@ -104,9 +128,8 @@ def count_subwords(counts: DataFrame, ranks: dict[bytes, int]) -> np.ndarray:
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, total = subword_encoder(ranks), np.zeros(size, np.int64)
         for batch in parts:
-            ids = [encode(w.as_py()) for w in batch["word"]]
-            n = np.repeat(batch["n"].to_numpy(), [len(i) for i in ids])
-            np.add.at(total, np.fromiter(chain.from_iterable(ids), np.int64), n)
+            ids, sizes = encode(batch["word"].to_pylist())
+            np.add.at(total, ids, np.repeat(batch["n"].to_numpy(), sizes))
         met = np.flatnonzero(total)
         yield pa.record_batch({"id": met, "n": total[met]})
 
@@ -136,15 +159,19 @@ class Vocabulary:
 
 
 def _power(x: np.ndarray) -> np.ndarray:
-    """e**x within four percent, by a straight line between powers of two; overwrites ``x``.
+    """2**x in place, kept within what a float can hold."""
+    if x.size and (x.max() > 100 or x.min() < -100):
+        np.clip(x, -100, 100, out=x)
+    return np.exp2(x, out=x)
+
 
-    Several times faster than the exact one. As all uses divide by the sum, shares and
-    probabilities still add up to one.
+def keep_memory() -> None:
+    """Let the process reuse the memory of freed arrays.
+
+    The C library returns freed memory to the system, and gets it back page by page for the next
+    array, until it has seen a larger one freed. Many short steps lose much time that way.
     """
-    np.clip(x, -80, 80, out=x)
-    x *= np.float32(2**23 / np.log(2))
-    x += np.float32(127 * 2**23 - 366_000)  # the exponent's offset, less what makes the mean error small
-    return x.astype(np.int32).view(np.float32)
+    np.empty(30 * 2**20, np.uint8)
 
 
 def _summed(ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -161,96 +188,102 @@ def _summed(ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 class Attention:
-    """One causal self-attention layer over symbols, with a two-step softmax: group, then member."""
+    """One causal self-attention layer over symbols, with a two-step softmax: group, then member.
+
+    ``pairs`` is how likely each symbol is right after each other one, from counts; what the layer
+    learns from the window corrects it.
+    """
 
-    def __init__(self, weights: list[np.ndarray] | None = None) -> None:
+    def __init__(self, weights: list[np.ndarray] | None = None, pairs: np.ndarray | None = None) -> None:
         rng = np.random.default_rng(5)
         table = lambda *shape: (rng.standard_normal(shape) * 0.1).astype(np.float32)
         self.weights = weights or [
-            *(table(SYMBOLS, WIDTH) for _ in range(4)),  # queries, keys, values, and what passes by
+            table(SYMBOLS, 3 * WIDTH),  # queries, keys and values
             np.zeros(2 * BLOCK, np.float32),  # attention by distance
             table(WIDTH + 1, GROUPS),
-            table(GROUPS, WIDTH + 1, MEMBERS),
+            table(GROUPS, WIDTH + 1) + 1,  # what of a state matters within a group
+            table(WIDTH + 1, MEMBERS),
         ]
+        pairs = np.ones((SYMBOLS, SYMBOLS), np.float32) if pairs is None else pairs
+        self.pairs = pairs
+        self.group_start = np.log2(pairs.reshape(SYMBOLS, GROUPS, MEMBERS).sum(2))
+        self.member_start = np.log2(pairs).reshape(-1, MEMBERS)
         #: Distance of each place of a window from each place of its second half; negative lies ahead.
         self.distance = np.arange(BLOCK, 2 * BLOCK)[:, None] - np.arange(2 * BLOCK)
+        self.seen = (self.distance >= 0).astype(np.float32)
 
     def _attend(self, read: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
         """What each token knows of the text up to itself; first blocks have none before them."""
-        q, k, v, skip, near = self.weights[:5]
-        new = read[:, BLOCK:]
-        keys, values = k.take(read, axis=0), v.take(read, axis=0)
-        weight = (q * np.float32(WIDTH**-0.5)).take(new, axis=0) @ keys.transpose(0, 2, 1)
-        weight += near[np.maximum(self.distance, 0)]
-        weight = _power(weight)
-        weight *= self.distance >= 0  # exact zeros: products with tiny numbers are slow
+        rows = self.weights[0].take(np.append(read[0, :BLOCK], read[:, BLOCK:]), axis=0)
+        # Each window is a block and the one before it, so windows share their rows.
+        step, width = rows.strides
+        windows = as_strided(rows, (len(read), 2 * BLOCK, 3 * WIDTH), (BLOCK * step, step, width), writeable=False)
+        queries, keys, values = windows[:, BLOCK:, :WIDTH], windows[..., WIDTH : 2 * WIDTH], windows[..., 2 * WIDTH :]
+        weight = (queries * (LOG2_E * np.float32(WIDTH**-0.5))) @ keys.transpose(0, 2, 1)
+        weight += self.weights[1][np.maximum(self.distance, 0)] * LOG2_E
+        _power(weight)
+        weight *= self.seen
         weight[first, :, :BLOCK] = 0
         weight /= (weight @ ONES)[..., None]
         state = weight @ values
-        state += skip.take(new, axis=0)
         known = np.ones((state.size // WIDTH, WIDTH + 1), np.float32)
         np.maximum(state.reshape(-1, WIDTH), 0, out=known[:, :WIDTH])
-        return keys, values, weight, known
+        return queries, keys, values, weight, state, known
+
+    def _predict(self, known: np.ndarray, read: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Shares of the groups, and of the members of ``group``, not yet divided by their sums."""
+        last = read[:, BLOCK:].ravel()
+        groups = known @ (self.weights[2] * LOG2_E)
+        groups += self.group_start.take(last, axis=0)
+        gated = self.weights[3].take(group, axis=0)
+        gated *= known
+        members = gated @ (self.weights[4] * LOG2_E)
+        members += self.member_start.take(last * GROUPS + group, axis=0)
+        return _power(groups), _power(members), gated
 
     def log10(self, read: np.ndarray, first: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """log10 of the probability of each symbol in ``wanted``; 0 where it is negative and none is wanted."""
-        known = self._attend(read, first)[-1]
         wanted = wanted.ravel()
-        order = np.argsort(wanted.astype(np.int16), kind="stable")
-        edges = np.searchsorted(wanted[order], np.arange(GROUPS + 1) * MEMBERS)
-        known, wanted = known.take(order, axis=0), wanted[order]
-        groups, members = known @ self.weights[5], np.zeros((len(wanted), MEMBERS), np.float32)
-        for g in range(GROUPS):
-            rows = slice(edges[g], edges[g + 1])
-            np.matmul(known[rows], self.weights[6][g], out=members[rows])
-        groups, members, row = _power(groups), _power(members), np.arange(len(wanted))
-        likely = groups[row, wanted // MEMBERS] * members[row, wanted % MEMBERS] / ((groups @ ONES) * (members @ ONES))
-        likely[: edges[0]] = 1
-        out = np.empty(len(wanted))
-        out[order] = np.log10(likely)
-        return out
-
-    @staticmethod
-    def _softmax(logits: np.ndarray) -> np.ndarray:
-        shares = _power(logits)
-        shares /= (shares @ ONES)[:, None]
-        return shares
+        group, member = np.divmod(np.maximum(wanted, 0), MEMBERS)
+        groups, members, _ = self._predict(self._attend(read, first)[-1], read, group)
+        row = np.arange(len(wanted))
+        likely = groups[row, group] / (groups @ ONES) * (members[row, member] / (members @ ONES))
+        likely[wanted < 0] = 1
+        return np.log10(likely, dtype=np.float64)
 
     def gradients(self, read: np.ndarray, first: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
         """Of the mean loss over all wanted symbols, one for each weight; takes the windows of whole texts."""
-        keys, values, weight, known = self._attend(read, first)
+        queries, keys, values, weight, state, known = self._attend(read, first)
         wanted = wanted.ravel()
-        order = np.argsort(wanted.astype(np.int16), kind="stable")
-        known, wanted, row = known.take(order, axis=0), wanted[order], np.arange(len(wanted))
-        edges = np.searchsorted(wanted, np.arange(GROUPS + 1) * MEMBERS)
-        of_group = [slice(*e) for e in pairwise(edges)]
-        groups = self._softmax(known @ self.weights[5])
-        groups[row, wanted // MEMBERS] -= 1
-        groups[: edges[0]] = 0
-        back = groups @ self.weights[5].T
-        error, members = np.zeros((len(wanted), MEMBERS), np.float32), np.zeros_like(self.weights[6])
-        for rows, table in zip(of_group, self.weights[6], strict=True):
-            np.matmul(known[rows], table, out=error[rows])
-        error = self._softmax(error)
-        error[row, wanted % MEMBERS] -= 1
-        for rows, table, found in zip(of_group, self.weights[6], members, strict=True):
-            np.matmul(known[rows].T, error[rows], out=found)
-            back[rows] += error[rows] @ table.T
-        state = np.empty((len(wanted), WIDTH), np.float32)
-        state[order] = back[:, :WIDTH] * (known[:, :WIDTH] > 0)
-        state = state.reshape(len(read), BLOCK, WIDTH)
-        new = read[:, BLOCK:]
-        by_weight = state @ values.transpose(0, 2, 1)
-        by_weight -= ((by_weight * weight) @ ONES)[..., None]
+        over, row = np.flatnonzero(wanted < 0), np.arange(len(wanted))
+        group, member = np.divmod(np.maximum(wanted, 0), MEMBERS)
+        groups, members, gated = self._predict(known, read, group)
+        for shares, met in ((groups, group), (members, member)):
+            shares /= (shares @ ONES)[:, None]
+            shares[row, met] -= 1
+            shares[over] = 0
+        by_gated = members @ self.weights[4].T
+        back = self.weights[3].take(group, axis=0)
+        back *= by_gated
+        back += groups @ self.weights[2].T
+        by_gated *= known
+        of_group = np.zeros((len(wanted), GROUPS), np.float32)
+        of_group[row, group] = 1
+        by_state = (back[:, :WIDTH] * (known[:, :WIDTH] > 0)).reshape(state.shape)
+        by_weight = by_state @ values.transpose(0, 2, 1)
+        by_weight -= np.einsum("ijk,ijk->ij", by_state, state)[..., None]
         by_weight *= weight
-        near = np.bincount(np.maximum(self.distance, 0).ravel(), (by_weight.sum(0) * (self.distance >= 0)).ravel(), 2 * BLOCK)
-        by_weight *= np.float32(WIDTH**-0.5)
-        by_read = [by_weight.transpose(0, 2, 1) @ self.weights[0].take(new, axis=0), weight.transpose(0, 2, 1) @ state]
-        for part in by_read:  # each block is read again with the next one
-            part[:-1, BLOCK:] += part[1:, :BLOCK]
-        tables = np.concatenate([by_weight @ keys, *(part[:, BLOCK:] for part in by_read), state], axis=2)
-        tables = np.split(_summed(new.ravel(), tables.reshape(-1, 4 * WIDTH)), 4, axis=1)
-        return [g / max(1, len(wanted) - edges[0]) for g in (*tables, near.astype(np.float32), known.T @ groups, members)]
+        near = np.bincount(np.maximum(self.distance, 0).ravel(), (by_weight.sum(0) * self.seen).ravel(), 2 * BLOCK)
+        by_row = np.empty((len(read), BLOCK, 3 * WIDTH), np.float32)
+        by_row[..., :WIDTH] = by_weight @ keys
+        for part, found in enumerate((by_weight.transpose(0, 2, 1) @ queries, weight.transpose(0, 2, 1) @ by_state), 1):
+            mine = by_row[..., part * WIDTH : (part + 1) * WIDTH]
+            mine[:] = found[:, BLOCK:]
+            mine[:-1] += found[1:, :BLOCK]  # each block is read again with the next one
+        table = _summed(read[:, BLOCK:].ravel(), by_row.reshape(-1, 3 * WIDTH))
+        table[:, : 2 * WIDTH] *= np.float32(WIDTH**-0.5)
+        n = np.float32(max(1, len(wanted) - len(over)))
+        return [g / n for g in (table, near.astype(np.float32), known.T @ groups, of_group.T @ by_gated, gated.T @ members)]
 
     def fit(self, pieces: Iterable[np.ndarray], end: int, rate: float, seed: int) -> None:
         """Minimise the loss with Adam over all pieces, again if they are few."""
@@ -304,16 +337,42 @@ def pieces_of(texts: Iterable[bytes], turn: int) -> Iterator[np.ndarray]:
     return (piece for i, piece in enumerate(chain(few, pieces)) if (i % cycle + 1).bit_length() == turn + 1)
 
 
+def follow(texts: DataFrame, end: int) -> np.ndarray:
+    """How likely each symbol (column) is right after each other one (row), from all pairs in the column ``symbols``.
+
+    Each pair met leaves half an occurrence to all symbols, which share it by how frequent they are.
+    """
+
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SYMBOLS**2, np.int64)
+        for batch in parts:
+            # Every text ends with the symbol that stands before the first of the next.
+            flat = np.frombuffer(b"".join(batch["symbols"].to_pylist()), np.int16).astype(np.int64)
+            total += np.bincount(np.append(end, flat[:-1])[: len(flat)] * SYMBOLS + flat, minlength=len(total))
+        met = np.flatnonzero(total)
+        yield pa.record_batch({"pair": met, "n": total[met]})
+
+    found = texts.select("symbols").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    n = np.zeros(SYMBOLS**2)
+    n[found["pair"].to_numpy()] = found["n"].to_numpy()
+    n = n.reshape(SYMBOLS, SYMBOLS)
+    often = (n.sum(0) + 1) / (n.sum() + SYMBOLS)
+    left = (n > 0).sum(1, keepdims=True) / 2 + 5
+    return ((np.maximum(n - 0.5, 0) + left * often) / (n.sum(1, keepdims=True) + 5)).astype(np.float32)
+
+
 def train(texts: DataFrame, end: int) -> Attention:
     """A model of all texts in the column ``symbols``: each task trains on its own every round, then weights are averaged."""
-    model = Attention()
+    model = Attention(pairs=follow(texts, end))
+    pairs = texts.sparkSession.sparkContext.broadcast(model.pairs)
     for turn in range(ROUNDS):
 
         def fit(parts: Iterator[pa.RecordBatch], start: list[np.ndarray] = model.weights, turn: int = turn) -> Iterator[pa.RecordBatch]:
+            keep_memory()
             own = pieces_of((text.as_py() for batch in parts for text in batch["symbols"]), turn)
             if (head := next(own, None)) is not None:
-                local = Attention([w.copy() for w in start])
-                local.fit(chain([head], own), end, 0.02 / (1 + turn), turn)
+                local = Attention([w.copy() for w in start], pairs.value)
+                local.fit(chain([head], own), end, RATE / (1 + turn), turn)
                 yield pa.record_batch({"weights": [np.concatenate([w.ravel() for w in local.weights]).tobytes()]})
 
         found = texts.select("symbols").mapInArrow(fit, "weights binary").rdd.map(lambda r: (np.frombuffer(r.weights, np.float32), 1))
@@ -322,14 +381,15 @@ def train(texts: DataFrame, end: int) -> Attention:
         if not n:
             break
         edges = np.cumsum([w.size for w in model.weights])[:-1]
-        model = Attention([p.reshape(w.shape) for p, w in zip(np.split(total / np.float32(n), edges), model.weights, strict=True)])
+        averages = np.split(total / np.float32(n), edges)
+        model = Attention([a.reshape(w.shape) for a, w in zip(averages, model.weights, strict=True)], model.pairs)
     return model
 
 
 class WordMemory:
     """The words a task has met, numbered as they came, with their counts, symbols and shares."""
 
-    def __init__(self, counts: dict[bytes, int], encode: Callable[[bytes], list[int]], vocabulary: Vocabulary) -> None:
+    def __init__(self, counts: dict[bytes, int], encode: Encoder, vocabulary: Vocabulary) -> None:
         self.counts, self.encode, self.vocabulary = counts, encode, vocabulary
         self.numbers: defaultdict[bytes, int] = defaultdict()
         self.numbers.default_factory = self.numbers.__len__
@@ -340,9 +400,7 @@ class WordMemory:
         known = len(self.numbers)
         at = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
         if new := list(islice(self.numbers, known, None)):
-            ids = [self.encode(w) for w in new]
-            sizes = np.array([len(i) for i in ids])
-            flat = np.fromiter(chain.from_iterable(ids), np.int64)
+            flat, sizes = self.encode(new)
             share = np.add.reduceat(self.vocabulary.share[flat], np.cumsum(sizes) - sizes)
             join = lambda a, b: np.concatenate([a, b])
             self.n = join(self.n, [self.counts.get(w, 0) for w in new])
@@ -420,10 +478,11 @@ def read_words(texts: DataFrame, held: dict[bytes, int], ranks: dict[bytes, int]
 
 def score_symbols(texts: DataFrame, end: int, model: Attention) -> DataFrame:
     """``row`` and ``likely``, the model's log10 probability of the text's ``symbols``."""
-    shared = texts.sparkSession.sparkContext.broadcast(model.weights)
+    shared = texts.sparkSession.sparkContext.broadcast((model.weights, model.pairs))
 
     def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Attention(shared.value)
+        keep_memory()
+        model = Attention(*shared.value)
         for batch in parts:
             sums = [np.zeros(0)]
             for some in batched(batch["symbols"], SCORED_TEXTS):

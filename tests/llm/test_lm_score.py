@@ -101,3 +101,26 @@ def test_every_part_of_a_text_is_trained_on_once():
     for turn in range(lm_score.ROUNDS):
         met.update(i for piece in lm_score.pieces_of([t.tobytes() for t in texts], turn) for i in piece.tolist())
     assert met == Counter(i for t in texts for i in t.tolist())
+
+
+def test_words_encoded_together_equal_those_encoded_alone():
+    encode = lm_score.subword_encoder(read_ranks(rank_path()))
+    words = ["the", "don't", "a ", " b", "x" * 2_500, "\n", "12,5", "　", "été", "\x1c", "\U0001f600!"]
+    words = [w.encode() for w in words]
+    ids, sizes = encode(words)
+    alone = [encode([w])[0].tolist() for w in words]
+    assert [i.tolist() for i in np.split(ids, np.cumsum(sizes)[:-1])] == alone
+
+
+def test_symbol_pairs_are_counted_over_all_texts(spark):
+    rng = np.random.default_rng(6)
+    texts = [[*rng.integers(0, 9, n).tolist(), 9] for n in (0, 1, 700, 40)]
+    pairs = Counter(p for t in texts for p in zip([9, *t], t))
+    rows = spark.createDataFrame([(np.array(t, np.int16).tobytes(),) for t in texts], "symbols binary").repartition(3)
+    likely = lm_score.follow(rows, 9)
+    assert np.allclose(likely.sum(1), 1, atol=1e-4)
+    met = {(a, b) for a in range(10) for b in range(10) if likely[a, b] > likely[a, 10:].max() * 50}
+    assert met >= {p for p, n in pairs.items() if n > 1}
+    for a in range(10):
+        n = sum(m for (b, _), m in pairs.items() if b == a)
+        assert all(likely[a, b] >= (m - 0.5) / (n + 5) for (b, m) in ((b, m) for (c, b), m in pairs.items() if c == a))
